@@ -466,15 +466,21 @@ def sweep_audit(spark: SparkSession, data_dir: str, spec_name: str = "shipped")
     return sweeps_plan.sweep_audit(census, rows)
 
 
-def _latest_trajectory_request(tb: Tables):
-    req = tb.score_requests.where(F.col("mode") == "trajectory")
-    resolved = cohort.resolve_bed(tb.bed_stays, req)
-    row = resolved.orderBy(F.col("request_id").desc()).select("unit_id", "ref_ts", "request_id").limit(1).collect()
-    if not row:
-        return None
-    r = row[0]
-    q = req.where(F.col("request_id") == r["request_id"]).select("bed_query").collect()[0]["bed_query"]
-    return r["unit_id"], q, r["ref_ts"]
+def _latest_bed_request(tb: Tables):
+    """(unit, bed query, time) of the latest trajectory request naming an occupied bed.
+
+    When no trajectory request resolves, the latest resolvable point request
+    (at its own time) is used instead.
+    """
+    for mode in ("trajectory", "point"):
+        req = tb.score_requests.where(F.col("mode") == mode)
+        resolved = cohort.resolve_bed(tb.bed_stays, req).select("request_id", "unit_id", "at_ts")
+        found = (resolved.join(req.select("request_id", "bed_query"), "request_id")
+                 .orderBy(F.col("request_id").desc()).limit(1).collect())
+        if found:
+            r = found[0]
+            return r["unit_id"], r["bed_query"], r["at_ts"]
+    return None
 
 
 def bed_trajectory(spark: SparkSession, data_dir: str, unit=None, bed_query=None, t=None, spec_name: str = "shipped") -> DataFrame:
@@ -484,7 +490,7 @@ def bed_trajectory(spark: SparkSession, data_dir: str, unit=None, bed_query=None
     """
     tb = _tables(spark, data_dir)
     if unit is None or bed_query is None or t is None:
-        found = _latest_trajectory_request(tb)
+        found = _latest_bed_request(tb)
         if found is None:
             return spark.createDataFrame([], TRAJECTORY_SCHEMA)
         unit, bed_query, t = found

@@ -20,6 +20,7 @@ from wardline.functions.columns import round_half_up
 from wardline.functions.lstm import GLOBAL_LABEL, SYSTEM_LABELS, ModelPack, logits_with_errors, pack_from_row
 from wardline.functions.lstm import scale as scale_np
 from wardline.operators.resample import WINDOW_KEYS, WINDOW_HOURS
+from wardline.session import ship_package
 
 MAX_MODEL_VALUES = 50_000_000
 MISSING_FEATURE = "missing feature"
@@ -38,6 +39,7 @@ LOGIT_SCHEMA = T.StructType([
 
 def load_models(score_models: DataFrame, with_weights_only: bool = True) -> list[ModelPack]:
     """Read the model table (a fixed lookup table) and check it is small enough to broadcast."""
+    ship_package(score_models.sparkSession)
     packs = [pack_from_row(r) for r in score_models.orderBy("label").collect()]
     total = sum(p.n_values() for p in packs)
     if total > MAX_MODEL_VALUES:

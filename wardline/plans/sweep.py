@@ -80,14 +80,17 @@ def bed_trajectory(
 
 
 def point_scores(tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack]) -> DataFrame:
-    """Score the occupant of each searched bed at ref_ts - hour_offset, from data charted up to then."""
+    """Score the occupant of each searched bed at ref_ts - hour_offset, from data charted up to then.
+
+    Requests that resolve to the same (encounter, time) share one window.
+    """
     resolved = cohort.resolve_bed(tables.bed_stays, requests)
-    req = resolved.select("encounter_id", F.col("at_ts").alias("ref_ts"), "in_ts", "stay_id", "bed_label", "unit_id").dropDuplicates(["encounter_id", "ref_ts"])
-    scored = score_requests_plan(tables, req, spec, models).drop("bed_label", "unit_id", "stay_id", "in_ts")
-    out = resolved.join(scored, (resolved["encounter_id"] == scored["encounter_id"]) & (resolved["at_ts"] == scored["ref_ts"]))
-    out = scoring.round_scores(out.select(resolved["request_id"], resolved["at_ts"].alias("calc_time"), resolved["bed_label"],
-                                          resolved["encounter_id"], *[scored[c] for c in scoring.SCORE_COLUMNS], scored["n_observed"]))
-    return out
+    req = resolved.select("encounter_id", F.col("at_ts").alias("ref_ts"), "in_ts", "stay_id", "bed_label", "unit_id")
+    scored = score_requests_plan(tables, req, spec, models).select("encounter_id", "ref_ts", *scoring.SCORE_COLUMNS, "n_observed")
+    r = resolved.select("request_id", F.col("at_ts").alias("ref_ts"), "bed_label", "encounter_id")
+    out = r.join(scored, ["encounter_id", "ref_ts"]).withColumnRenamed("ref_ts", "calc_time")
+    out = scoring.round_scores(out)
+    return out.select("request_id", "calc_time", "bed_label", "encounter_id", *scoring.SCORE_COLUMNS, "n_observed")
 
 
 def backfill(tables: Tables, start: datetime, end: datetime, spec: FeatureSpec, models: list[ModelPack], units=None) -> DataFrame:

@@ -57,3 +57,27 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of one job."""
     path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers (as ``--py-files`` would), once per application.
+
+    Needed by the Arrow-batched scoring functions, which run package code on
+    executors.
+    """
+    import wardline
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(wardline.__file__)))
+    target = os.path.join(work_dir(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "wardline"), "zip", root_dir=root, base_dir="wardline")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
