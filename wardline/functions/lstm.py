@@ -94,8 +94,8 @@ def lstm_direction(x: np.ndarray, w_ih: np.ndarray, w_hh: np.ndarray, b_ih: np.n
     return out
 
 
-def forward(pack: ModelPack, x: np.ndarray) -> np.ndarray:
-    """Logits for a batch of scaled sequences x (N, T, F)."""
+def penultimate(pack: ModelPack, x: np.ndarray) -> np.ndarray:
+    """The vector fed to the output layer (after norm and dense layers) for scaled sequences x (N, T, F)."""
     w = pack.weights
     inp = x
     fwd = rev = None
@@ -118,7 +118,13 @@ def forward(pack: ModelPack, x: np.ndarray) -> np.ndarray:
         v = (v - mu) / np.sqrt(var + LAYER_NORM_EPS) * w["norm.weight"] + w["norm.bias"]
     for i in range(len(pack.fc_units)):
         v = np.maximum(0.0, v @ w[f"fc.{i}.weight"].T + w[f"fc.{i}.bias"])
-    z = v @ w["out.weight"].T + w["out.bias"]
+    return v
+
+
+def forward(pack: ModelPack, x: np.ndarray) -> np.ndarray:
+    """Logits for a batch of scaled sequences x (N, T, F); output 1 when the layer has several."""
+    w = pack.weights
+    z = penultimate(pack, x) @ w["out.weight"].T + w["out.bias"]
     return z[:, 1] if z.shape[1] > 1 else z[:, 0]
 
 

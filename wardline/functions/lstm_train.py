@@ -1,0 +1,107 @@
+"""Gradients of a one-layer recurrent classifier, for data-parallel training.
+
+The model is ``lstm (1 layer, forward) -> linear`` in the same weight layout
+as ``lstm.forward``.  ``loss_and_grads`` returns sums over the batch it is
+given, so executors can each reduce their partition and the driver adds the
+partial sums.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from wardline.functions.lstm import _sigmoid
+
+
+def init_params(n_features: int, hidden: int, seed: int) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    k = 1.0 / np.sqrt(hidden)
+
+    def u(*shape):
+        return rng.uniform(-k, k, size=shape)
+
+    return {
+        "lstm.weight_ih_l0": u(4 * hidden, n_features),
+        "lstm.weight_hh_l0": u(4 * hidden, hidden),
+        "lstm.bias_ih_l0": u(4 * hidden),
+        "lstm.bias_hh_l0": u(4 * hidden),
+        "out.weight": u(1, hidden),
+        "out.bias": u(1),
+    }
+
+
+def _softplus(a: np.ndarray) -> np.ndarray:
+    return np.maximum(a, 0) + np.log1p(np.exp(-np.abs(a)))
+
+
+def logits(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    h, _ = _forward(params, x)
+    return (h[-1] @ params["out.weight"].T + params["out.bias"])[:, 0]
+
+
+def _forward(params, x):
+    w_ih, w_hh = params["lstm.weight_ih_l0"], params["lstm.weight_hh_l0"]
+    hidden = w_hh.shape[1]
+    n, steps, _ = x.shape
+    pre = x @ w_ih.T + params["lstm.bias_ih_l0"] + params["lstm.bias_hh_l0"]
+    h = np.zeros((n, hidden))
+    c = np.zeros((n, hidden))
+    hs, cache = [h], []
+    for t in range(steps):
+        g = pre[:, t, :] + h @ w_hh.T
+        i = _sigmoid(g[:, :hidden])
+        f = _sigmoid(g[:, hidden:2 * hidden])
+        gg = np.tanh(g[:, 2 * hidden:3 * hidden])
+        o = _sigmoid(g[:, 3 * hidden:])
+        c_prev = c
+        c = f * c + i * gg
+        h = o * np.tanh(c)
+        hs.append(h)
+        cache.append((i, f, gg, o, c_prev, c))
+    return hs, cache
+
+
+def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, pos_weight: float) -> tuple[float, dict[str, np.ndarray]]:
+    """Sum over the batch of w*y*softplus(-z) + (1-y)*softplus(z), and its gradient (sums)."""
+    hs, cache = _forward(params, x)
+    w_out = params["out.weight"]
+    z = (hs[-1] @ w_out.T + params["out.bias"])[:, 0]
+    loss = float(np.sum(pos_weight * y * _softplus(-z) + (1 - y) * _softplus(z)))
+    q = _sigmoid(z)
+    dz = pos_weight * y * (q - 1.0) + (1 - y) * q
+    grads = {k: np.zeros_like(v) for k, v in params.items()}
+    grads["out.weight"] = (dz[:, None] * hs[-1]).sum(axis=0)[None, :]
+    grads["out.bias"] = np.array([dz.sum()])
+    w_hh = params["lstm.weight_hh_l0"]
+    dh = dz[:, None] * w_out[0][None, :]
+    dc = np.zeros_like(dh)
+    for t in range(x.shape[1] - 1, -1, -1):
+        i, f, gg, o, c_prev, c = cache[t]
+        tc = np.tanh(c)
+        d_o = dh * tc * o * (1 - o)
+        dc = dc + dh * o * (1 - tc * tc)
+        d_i = dc * gg * i * (1 - i)
+        d_g = dc * i * (1 - gg * gg)
+        d_f = dc * c_prev * f * (1 - f)
+        dgate = np.concatenate([d_i, d_f, d_g, d_o], axis=1)
+        grads["lstm.weight_ih_l0"] += dgate.T @ x[:, t, :]
+        grads["lstm.weight_hh_l0"] += dgate.T @ hs[t]
+        db = dgate.sum(axis=0)
+        grads["lstm.bias_ih_l0"] += db
+        grads["lstm.bias_hh_l0"] += db
+        dh = dgate @ w_hh
+        dc = dc * f
+    return loss, grads
+
+
+def flatten(grads: dict[str, np.ndarray], names: list[str]) -> np.ndarray:
+    return np.concatenate([grads[n].ravel() for n in names])
+
+
+def unflatten(vec: np.ndarray, like: dict[str, np.ndarray], names: list[str]) -> dict[str, np.ndarray]:
+    out, pos = {}, 0
+    for n in names:
+        size = like[n].size
+        out[n] = vec[pos:pos + size].reshape(like[n].shape)
+        pos += size
+    return out

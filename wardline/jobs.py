@@ -716,3 +716,221 @@ def scan_score_csv(spark: SparkSession, path: str) -> DataFrame:
     rows, skipped = read_score_csv(spark, path)
     skipped.write.mode("overwrite").parquet(os.path.join(run_dir(spark, "scan_score_csv"), "skipped"))
     return rows
+
+
+# ---------------------------------------------------------------- training examples and metrics
+
+class _Examples:
+    """Labelled windows: each outcome of label L gives the offset-0 window of its encounter at anchor_ts."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped"):
+        from wardline.plans.windows import encounter_requests
+
+        self.spark = spark
+        self.tb = _tables(spark, data_dir)
+        self.label = label
+        self.spec = _spec(self.tb, spec_name)
+        self.outcomes = self.tb.outcomes.where(F.col("label") == label)
+        req = sweeps_plan.unique_requests(encounter_requests(self.tb, self.outcomes, "anchor_ts"))
+        self.build = build_windows(self.tb, req, self.spec, (0,))
+        self.windows = self.build.windows
+        self._dir = run_dir(spark, f"examples-{label}")
+
+    def model(self):
+        found = [m for m in _models(self.tb) if m.label == self.label]
+        if not found:
+            raise ValueError(f"no fitted model labelled {self.label!r}")
+        return found[0]
+
+    def scored(self) -> DataFrame:
+        """outcome_id, label, y, z (logit), p (calibrated), error; written once and read back."""
+        m = self.model()
+        logits = scoring.calibrate(scoring.window_logits(self.windows, self.spec.columns, [m]), [m])
+        o = self.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts"), "label", "y")
+        j = o.join(logits.drop("label"), ["encounter_id", "ref_ts"], "left")
+        out = j.select("outcome_id", "label", "y", F.col("logit").alias("z"), "p", "error")
+        path = os.path.join(self._dir, "scored")
+        out.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def split(self, ratio: float = 0.2, seed: int = 42) -> DataFrame:
+        from wardline.operators.training import stratified_split as split
+
+        return split(self.outcomes.select("outcome_id", "label", "y"), ratio, seed)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, label: str = "global", ratio: float = 0.2, seed: int = 42) -> DataFrame:
+    from wardline.operators.training import stratified_split as split
+
+    tb = _tables(spark, data_dir)
+    o = tb.outcomes.where(F.col("label") == label).select("outcome_id", "y")
+    return split(o, ratio, seed).select("outcome_id", "y", "split")
+
+
+def class_weight(spark: SparkSession, data_dir: str, label: str = "global", ratio: float = 0.2, seed: int = 42) -> DataFrame:
+    from wardline.operators.training import class_weight as cw
+    from wardline.operators.training import stratified_split as split
+
+    tb = _tables(spark, data_dir)
+    o = tb.outcomes.where(F.col("label") == label).select("outcome_id", "label", "y")
+    return cw(split(o, ratio, seed))
+
+
+def weighted_log_loss(spark: SparkSession, data_dir: str, label: str = "global", pos_weight: float | None = None) -> DataFrame:
+    from wardline.operators.training import class_weight as cw
+    from wardline.operators.training import weighted_log_loss as wll
+
+    ex = _Examples(spark, data_dir, label)
+    scored = ex.scored()
+    if pos_weight is None:
+        w = cw(ex.split()).select("label", F.coalesce(F.col("pos_weight"), F.lit(1.0)).alias("_w"))
+        scored = scored.join(F.broadcast(w), "label", "left").withColumn("_w", F.coalesce(F.col("_w"), F.lit(1.0)))
+    else:
+        scored = scored.withColumn("_w", F.lit(float(pos_weight)))
+    return wll(scored, F.col("_w"))
+
+
+def roc_auc(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
+    from wardline.operators.training import roc_auc as auc
+
+    return auc(_Examples(spark, data_dir, label).scored())
+
+
+def brier_score(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
+    from wardline.operators.training import brier_score as brier
+
+    return brier(_Examples(spark, data_dir, label).scored())
+
+
+def fit_temperature(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
+    from wardline.operators.training import fit_temperature as fit
+
+    ex = _Examples(spark, data_dir, label)
+    val = ex.split().where(F.col("split") == "val").select("outcome_id")
+    scored = ex.scored().join(val, "outcome_id", "left_semi")
+    res = fit(scored)
+    return spark.createDataFrame([(label, float(res.temperature), float(res.loss))], "label string, temperature double, loss double")
+
+
+def validate_dataset(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
+    """Shape, feature count, binary labels, both classes and finite values of the labelled windows."""
+    ex = _Examples(spark, data_dir, label)
+    return _validation(ex)
+
+
+def _validation(ex: "_Examples") -> DataFrame:
+    cols = ex.spec.columns
+    finite_all = F.lit(True)
+    for c in cols:
+        finite_all = finite_all & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
+    per_window = ex.windows.groupBy("encounter_id", "ref_ts").agg(
+        F.count(F.lit(1)).alias("n_steps"), F.min(finite_all.cast("int")).alias("finite")
+    ).withColumn("n_features", F.lit(len(cols)))
+    o = ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts"), "y")
+    j = o.join(per_window, ["encounter_id", "ref_ts"], "left")
+    agg = j.agg(
+        F.count_if(F.coalesce(F.col("n_steps"), F.lit(0)) != 24).alias("steps"),
+        F.count_if(F.col("n_features") != F.lit(len(ex.spec.columns))).alias("features"),
+        F.count_if(~F.col("y").isin(0, 1) | F.col("y").isNull()).alias("labels"),
+        (F.when((F.count_if(F.col("y") == 0) == 0) | (F.count_if(F.col("y") == 1) == 0), 1).otherwise(0)).cast("long").alias("classes"),
+        F.count_if(F.col("finite") == 0).alias("finite"),
+    )
+    items = [F.struct(F.lit(k).alias("check"), F.col(k).cast("long").alias("n_bad")) for k in ["steps", "features", "labels", "classes", "finite"]]
+    return agg.select(F.explode(F.array(*items)).alias("_c")).select("_c.check", "_c.n_bad", (F.col("_c.n_bad") == 0).alias("passed"))
+
+
+def evaluate_model(spark: SparkSession, data_dir: str, label: str = "global", detail: bool = True) -> DataFrame:
+    """Probability range, non-finite counts, AUC and Brier score of one model on its labelled windows."""
+    from wardline.operators.training import brier_score as brier
+    from wardline.operators.training import roc_auc as auc
+
+    ex = _Examples(spark, data_dir, label)
+    failed = _validation(ex).where(~F.col("passed")).collect()
+    if failed:
+        raise ValueError(f"examples fail validation: {[r['check'] for r in failed]}")
+    scored = ex.scored()
+    if detail:
+        scored.select("outcome_id", "y", "z", "p").write.mode("overwrite").parquet(os.path.join(ex._dir, "detail"))
+    p = F.col("p")
+    finite = p.isNotNull() & ~F.isnan(p) & (F.abs(p) != F.lit(float("inf")))
+    base = scored.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(p.isNull() | F.isnan(p)).alias("n_nan"),
+        F.count_if(p.isNotNull() & (F.abs(p) == F.lit(float("inf")))).alias("n_inf"),
+        F.min(F.when(finite, p)).alias("min_p"), F.max(F.when(finite, p)).alias("max_p"), F.avg(F.when(finite, p)).alias("mean_p"),
+    )
+    return base.join(auc(scored).select("label", "auc"), "label").join(brier(scored).select("label", "brier"), "label")
+
+
+def recalibrate_temperature(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
+    """Refit one model's temperature on its labelled windows and write the updated model row."""
+    from wardline.operators.training import fit_temperature as fit
+    from wardline.operators.training import mean_loss_at
+
+    ex = _Examples(spark, data_dir, label)
+    m = ex.model()
+    scored = ex.scored()
+    res = fit(scored)
+    before = mean_loss_at(scored, m.effective_temperature)
+    after = mean_loss_at(scored, res.temperature)
+    if before is not None and after is not None and after > before:
+        after, new_t = before, m.effective_temperature
+    else:
+        new_t = res.temperature
+    row = ex.tb.score_models.where(F.col("label") == label).withColumn("temperature", F.lit(float(new_t)))
+    row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
+    return spark.createDataFrame(
+        [(label, m.temperature, float(new_t), before, after)],
+        "label string, old_temperature double, temperature double, loss_before double, loss_after double",
+    )
+
+
+def train_sequence_model(spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped",
+                         seed: int = 42, max_epochs: int = 100) -> DataFrame:
+    """Train, calibrate and publish a recurrent model for one label from its labelled windows."""
+    from wardline.plans import training as tr
+
+    ex = _Examples(spark, data_dir, label, spec_name)
+    bad = _validation(ex).where(~F.col("passed")).collect()
+    if bad:
+        raise ValueError(f"examples fail validation: {[r['check'] for r in bad]}")
+    cfg = tr.TrainConfig(seed=seed, max_epochs=max_epochs)
+    split = ex.split(cfg.val_ratio, seed)
+    keys = split.join(ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts")), "outcome_id")
+    res = tr.train(ex.windows, keys, ex.spec.columns, cfg, ex._dir)
+    row = tr.model_row(spark, label, ex.spec.columns, res, cfg.hidden_size)
+    row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
+    return spark.read.parquet(os.path.join(ex._dir, "model"))
+
+
+def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped") -> DataFrame:
+    """Adapt a fitted model's output layer to the labelled windows (recurrent layers frozen), recalibrate, publish."""
+    from wardline.functions.lstm import ModelPack
+    from wardline.operators.training import fit_temperature as fit
+    from wardline.operators.training import roc_auc as auc
+    from wardline.plans import training as tr
+
+    ex = _Examples(spark, data_dir, label, spec_name)
+    pack = ex.model()
+    split = ex.split()
+    keys = split.join(ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts")), "outcome_id")
+    new_weights, _ = tr.fine_tune_head(ex.windows, keys, ex.spec.columns, pack, ex._dir)
+    tuned = ModelPack(**{**pack.__dict__, "weights": new_weights})
+    val = keys.where(F.col("split") == "val")
+    logits = scoring.window_logits(ex.windows.join(val.select("encounter_id", "ref_ts"), ["encounter_id", "ref_ts"], "left_semi"),
+                                   ex.spec.columns, [tuned])
+    vl = val.join(logits.drop("label"), ["encounter_id", "ref_ts"]).select("outcome_id", "label", "y", F.col("logit").alias("z"))
+    vl.write.mode("overwrite").parquet(os.path.join(ex._dir, "val_logits"))
+    vl = spark.read.parquet(os.path.join(ex._dir, "val_logits"))
+    t = fit(vl).temperature
+    val_auc = auc(vl.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z") / F.lit(t))))).collect()[0]["auc"]
+    weights = [(k, [int(s) for s in v.shape], [float(x) for x in v.ravel()]) for k, v in new_weights.items()]
+    wschema = "array<struct<name:string,shape:array<int>,values:array<double>>>"
+    row = (ex.tb.score_models.where(F.col("label") == label)
+           .withColumn("weights", F.lit(None).cast(wschema))
+           .withColumn("temperature", F.lit(float(t)))
+           .withColumn("val_auc", F.lit(float(val_auc))))
+    wdf = spark.createDataFrame([(label, weights)], f"label string, w {wschema}")
+    row = row.join(wdf, "label").withColumn("weights", F.col("w")).drop("w")
+    row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
+    return spark.read.parquet(os.path.join(ex._dir, "model"))

@@ -19,25 +19,33 @@ CANONICAL_COLUMNS = [
 ]
 
 
-def canonical_observations(assessments: DataFrame, lab_results: DataFrame, medications: DataFrame) -> DataFrame:
-    """Union of the three sources in one layout, copies not yet removed."""
+def canonical_observations(assessments: DataFrame | None, lab_results: DataFrame | None, medications: DataFrame | None) -> DataFrame:
+    """Union of the sources in one layout, copies not yet removed; a source given as None is skipped."""
     null_s = F.lit(None).cast("string")
-    a = assessments.select(
-        F.lit("assessments").alias("source"), F.col("obs_id").alias("row_id"), "encounter_id", "chart_ts",
-        "entered_ts", "attribute_id", "intervention_id", null_s.alias("prop_name"),
-        nan_to_null(F.col("value_number")).alias("value_number"), "value_string",
-    )
-    lab = lab_results.select(
-        F.lit("lab_results").alias("source"), F.col("result_id").alias("row_id"), "encounter_id", "chart_ts",
-        "entered_ts", "attribute_id", "intervention_id", null_s.alias("prop_name"),
-        nan_to_null(F.col("value_number")).alias("value_number"), null_s.alias("value_string"),
-    )
-    m = medications.select(
-        F.lit("medications").alias("source"), F.col("med_id").alias("row_id"), "encounter_id", "chart_ts",
-        F.lit(None).cast("timestamp").alias("entered_ts"), "attribute_id", "intervention_id", "prop_name",
-        nan_to_null(F.col("value_number")).alias("value_number"), null_s.alias("value_string"),
-    )
-    return a.unionByName(lab).unionByName(m)
+    a = lab = m = None
+    if assessments is not None:
+        a = assessments.select(
+            F.lit("assessments").alias("source"), F.col("obs_id").alias("row_id"), "encounter_id", "chart_ts",
+            "entered_ts", "attribute_id", "intervention_id", null_s.alias("prop_name"),
+            nan_to_null(F.col("value_number")).alias("value_number"), "value_string",
+        )
+    if lab_results is not None:
+        lab = lab_results.select(
+            F.lit("lab_results").alias("source"), F.col("result_id").alias("row_id"), "encounter_id", "chart_ts",
+            "entered_ts", "attribute_id", "intervention_id", null_s.alias("prop_name"),
+            nan_to_null(F.col("value_number")).alias("value_number"), null_s.alias("value_string"),
+        )
+    if medications is not None:
+        m = medications.select(
+            F.lit("medications").alias("source"), F.col("med_id").alias("row_id"), "encounter_id", "chart_ts",
+            F.lit(None).cast("timestamp").alias("entered_ts"), "attribute_id", "intervention_id", "prop_name",
+            nan_to_null(F.col("value_number")).alias("value_number"), null_s.alias("value_string"),
+        )
+    parts = [df for df in (a, lab, m) if df is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def load_observations(assessments: DataFrame, lab_results: DataFrame, medications: DataFrame) -> DataFrame:

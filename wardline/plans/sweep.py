@@ -29,7 +29,8 @@ def unique_requests(requests: DataFrame) -> DataFrame:
 
 
 def score_requests_plan(
-    tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack], offsets=(0,)
+    tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack], offsets=(0,),
+    obs: DataFrame | None = None,
 ) -> DataFrame:
     """Scores of every request window, joined back to the request's stay.
 
@@ -37,7 +38,7 @@ def score_requests_plan(
     n_observed, last_observed_ts, last_feature_ts.
     """
     req = unique_requests(requests)
-    build = build_windows(tables, req, spec, offsets)
+    build = build_windows(tables, req, spec, offsets, obs=obs)
     scores = scoring.score_windows(build.windows, spec.columns, models)
     scored = scores.join(build.facts.drop("in_ts", "min_rel_hour"), WINDOW_KEYS)
     return req.join(scored, ["encounter_id", "ref_ts"])

@@ -31,19 +31,25 @@ class WindowBuild:
     facts: DataFrame       # one row per window: n_observed, last timestamps, in_ts
 
 
-def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """extract_all for every request (encounter_id, ref_ts, in_ts)."""
-    obs = observations.canonical_observations(tables.assessments, tables.lab_results, tables.medications)
+def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec, obs: DataFrame | None = None) -> DataFrame:
+    """extract_all for every request (encounter_id, ref_ts, in_ts).
+
+    ``obs`` replaces the three source tables with canonical rows (for
+    example the rows a stream has stored so far).
+    """
+    if obs is None:
+        obs = observations.canonical_observations(tables.assessments, tables.lab_results, tables.medications)
     ctx = observations.in_context(obs, requests)
     demo = cohort.attach_demographics(tables.bed_stays, tables.encounters)
     return extract.extract_all(ctx, tables.code_dictionary, spec, requests, demo)
 
 
 def build_windows(
-    tables: Tables, requests: DataFrame, spec: FeatureSpec, offsets=(0,), full_grid: bool = False
+    tables: Tables, requests: DataFrame, spec: FeatureSpec, offsets=(0,), full_grid: bool = False,
+    obs: DataFrame | None = None,
 ) -> WindowBuild:
     """Feature windows for ``requests`` (encounter_id, ref_ts, in_ts) at each offset."""
-    values = feature_values(tables, requests, spec)
+    values = feature_values(tables, requests, spec, obs)
     hourly = resample.hourly_buckets(values, spec)
     anchored = resample.anchor_hours(hourly, offsets)
     facts = resample.window_facts(anchored)
