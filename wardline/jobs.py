@@ -61,9 +61,14 @@ def unit_table(tables: Tables, units=None) -> DataFrame:
 
 
 def sweep_table(tables: Tables, t: datetime | None = None, units=None) -> DataFrame:
-    """(unit_id, ref_ts) for every unit at ``t``."""
+    """(unit_id, ref_ts) for every unit at ``t``.
+
+    The time comes in as a one-row table rather than a literal column, so the
+    optimizer keeps ref_ts as a column and partitioning on it stays usable.
+    """
     t = t or reference_time(tables)
-    return unit_table(tables, units).withColumn("ref_ts", F.lit(t).cast("timestamp"))
+    times = tables.spark.createDataFrame([(t,)], "ref_ts timestamp")
+    return _units_times(tables, times, units)
 
 
 def sweep_request_times(tables: Tables, units=None) -> DataFrame:
@@ -191,19 +196,27 @@ class _Extraction:
         self.requests = sweeps_plan.unique_requests(self.census)
         obs = _obs(self.tb).where(F.col("chart_ts") <= F.lit(self.t))
         self.ctx = observations.in_context(obs, self.requests)
-        self.decoded = observations.decode(self.ctx, self.tb.code_dictionary)
 
     def routed(self) -> DataFrame:
-        return observations.route(self.decoded, self.spec)
+        return observations.route(observations.decode(self.ctx, self.tb.code_dictionary), self.spec)
 
     def entry(self, kind: str, spec_name: str | None = None):
         spec = self.spec if spec_name is None else _spec(self.tb, spec_name)
         return spec.entry_for_kind(kind)
 
 
+def _only(spec: FeatureSpec, *entries) -> FeatureSpec:
+    return FeatureSpec(name=spec.name, entries=[e for e in entries if e is not None])
+
+
+def _wide(x: "_Extraction", spec: FeatureSpec) -> DataFrame:
+    return extract.per_timestamp(x.ctx, x.tb.code_dictionary, spec)
+
+
 def extract_numeric(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, spec_name)
-    return extract.extract_numeric(x.routed()).select("encounter_id", "column_name", "ts", "value")
+    spec = _only(x.spec, *x.spec.entries_of("standard"))
+    return extract.to_long(_wide(x, spec), spec.columns).select("encounter_id", "column_name", "ts", "value")
 
 
 def prefer_source(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
@@ -214,41 +227,37 @@ def prefer_source(spark: SparkSession, data_dir: str, t=None, units=None, spec_n
     return kept.select("source", "row_id", "encounter_id", "column_name", "chart_ts", "tier", F.col("value_number").alias("value"))
 
 
+def _flag_table(x: "_Extraction", entry, int_cols: bool = True) -> DataFrame:
+    wide = _wide(x, _only(x.spec, entry))
+    cast = "int" if int_cols else "double"
+    return wide.select("encounter_id", F.col("chart_ts").alias("ts"), *[F.col(c).cast(cast).alias(c) for c in entry.out_columns])
+
+
 def extract_text_flag(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, spec_name)
-    e = x.entry("regex_match")
-    out = extract.extract_text_flag(x.decoded, e)
-    return out.select("encounter_id", "ts", F.col("value").cast("int").alias(e.out_columns[0]))
+    return _flag_table(x, x.entry("regex_match"))
 
 
 def extract_one_hot(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, spec_name)
-    e = x.entry("categorical_mapping")
-    long = extract.extract_one_hot(x.decoded, e)
-    return long.groupBy("encounter_id", "ts").agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).cast("int").alias(c) for c in e.out_columns]
-    )
+    return _flag_table(x, x.entry("categorical_mapping"))
 
 
 def extract_with_fallback(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, "shipped")
     e = x.entry("fio2_corrected", "extended")
-    return extract.extract_with_fallback(x.ctx, x.tb.code_dictionary, e).select("encounter_id", "ts", F.col("value").alias("fio2"))
+    return _flag_table(x, e, int_cols=False).withColumnRenamed(e.out_columns[0], "fio2")
 
 
 def extract_exclusive_modes(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, spec_name)
-    e = x.entry("dialyse")
-    long = extract.extract_exclusive_modes(x.decoded, e)
-    return long.groupBy("encounter_id", "ts").agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).cast("int").alias(c) for c in e.out_columns]
-    )
+    return _flag_table(x, x.entry("dialyse"))
 
 
 def extract_infusion(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFrame:
     x = _Extraction(spark, data_dir, t, units, "shipped")
     e = x.entry("drip_medication", "extended")
-    return extract.extract_infusion(x.ctx, x.tb.code_dictionary, e).select("encounter_id", "ts", F.col("value").alias("dose"))
+    return _flag_table(x, e, int_cols=False).withColumnRenamed(e.out_columns[0], "dose")
 
 
 def extract_all(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:

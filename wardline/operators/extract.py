@@ -1,159 +1,198 @@
-"""Feature extractors: per-timestamp values from routed observations.
-
-Every extractor returns long rows
-``(encounter_id, ref_ts, in_ts, column_name, ts, value)`` for all patients and
-reference times at once.  Inputs come from ``observations.in_context``, which
-is hash-partitioned on (encounter, ref_ts, clock hour); every aggregate here
-groups by a superset of those keys, so none of them shuffles again.
+"""Feature extraction: per-timestamp values of every spec column in one pass.
+
+Input rows come from ``observations.in_context``: the observations of each
+scoring request, cut off at its time, de-duplicated and hash-partitioned on
+(encounter, ref_ts, clock hour).  Both dictionary look-ups are broadcast
+joins and the spec's routing is a set of column expressions, so every
+extractor kind becomes a conditional aggregate of a single ``groupBy`` on
+(encounter, ref_ts, clock hour, chart time).  That grouping is covered by the
+input partitioning, as is the clock-hour window of the invasive-source
+preference: the observations are scanned and shuffled once, whatever the
+number of features.
+
+The result is wide (one row per timestamp, one nullable column per spec
+column); ``to_long`` gives the ``(column_name, ts, value)`` form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import like_any
-from wardline.operators.observations import decode, dictionary_by_attribute, is_listed, route
+from wardline.operators.observations import dictionary_by_attribute, dictionary_by_pair, is_listed
 from wardline.spec import FeatureSpec, SpecEntry
 
-# Per-timestamp grouping keys; clock_hour keeps the partitioning of in_context.
 TS_KEYS = ["encounter_id", "ref_ts", "in_ts", "clock_hour", "chart_ts"]
 LONG_COLUMNS = ["encounter_id", "ref_ts", "in_ts", "column_name", "ts", "value"]
 FLOW_TO_FIO2_BASE = 21.0
 FLOW_TO_FIO2_PER_LPM = 4.0
 O2_DEVICE_FRAGMENT = "O2DeliveryInt"
+DIALYSIS_TIERS = ("hdi", "cvvhf")
 
 
-def _long(df: DataFrame, column: str, value) -> DataFrame:
-    return df.select(
-        "encounter_id", "ref_ts", "in_ts", F.lit(column).alias("column_name"), F.col("chart_ts").alias("ts"),
-        value.cast("double").alias("value"),
+def decode_both(ctx: DataFrame, code_dictionary: DataFrame) -> DataFrame:
+    """Attach the dictionary names found on both ids and on attribute_id alone (broadcast, left joins)."""
+    pair = dictionary_by_pair(code_dictionary)
+    attr = dictionary_by_attribute(code_dictionary).select("attribute_id", F.col("dict_prop").alias("attr_prop"))
+    out = (
+        ctx.withColumnRenamed("prop_name", "row_prop")
+        .join(F.broadcast(pair), ["attribute_id", "intervention_id"], "left")
+        .join(F.broadcast(attr), "attribute_id", "left")
     )
+    code = F.when(F.col("source") == "medications", F.col("dict_label")).otherwise(F.col("dict_prop"))
+    return out.withColumn("code", code)
 
 
-def prefer_source(routed: DataFrame) -> DataFrame:
-    """Within a clock hour holding an invasive reading of a feature, drop its non-invasive readings.
-
-    Rows without a tier are always kept.  The window is keyed on (encounter,
-    ref_ts, column, clock hour), which the input partitioning already covers.
-    """
-    w = Window.partitionBy("encounter_id", "ref_ts", "column_name", "clock_hour")
-    has_inv = F.max(F.when(F.col("tier") == "INV", 1).otherwise(0)).over(w)
-    return routed.withColumn("_has_inv", has_inv).where(
-        F.col("tier").isNull() | (F.col("tier") != "NON_INV") | (F.col("_has_inv") == 0)
-    ).drop("_has_inv")
-
-
-def standard_rows(routed: DataFrame) -> DataFrame:
-    """Routed numeric rows of standard entries, after the invasive-source preference."""
-    r = routed.where((F.col("kind") == "standard") & F.col("value_number").isNotNull())
-    return prefer_source(r)
-
+def _tier_of(e: SpecEntry, key: Column) -> Column:
+    pairs = [x for i, c in enumerate(e.codes) for x in (F.lit(c), F.lit(e.tier_of(i)))]
+    return F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("string")
 
-def extract_numeric(routed: DataFrame) -> DataFrame:
-    """Median per (encounter, ref_ts, column, chart time) of the remaining readings."""
-    rows = standard_rows(routed)
-    agg = rows.groupBy(*TS_KEYS, "column_name").agg(F.median("value_number").alias("value"))
-    return agg.select(*[c if c != "ts" else F.col("chart_ts").alias("ts") for c in LONG_COLUMNS])
 
+def dialysis_columns(entry: SpecEntry) -> tuple[str, str, str]:
+    """(absence, intermittent, continuous) column names of a dialysis entry, in its declared order."""
+    cols = list(entry.out_columns) + ["abs_dialyse", "dialyse_hdi", "dialyse_cvvhf"][len(entry.out_columns):]
+    return cols[0], cols[1], cols[2]
 
-def extract_text_flag(decoded: DataFrame, entry: SpecEntry) -> DataFrame:
-    """Ventilation flag per timestamp from free-text mode and device entries.
 
-    Candidates are assessments with text whose property name contains a
-    listed fragment.  A row is excluded when "name text" matches the
-    exclusion pattern (case-insensitive, Unicode-aware).  Flag: 0 when an
-    excluded oxygen-device row is there, else 1 when any row is not excluded.
-    """
-    cand = decoded.where(
+class _Plan:
+    """Aggregates of the single pass, and the expressions applied after it."""
+
+    def __init__(self):
+        self.aggs: list[Column] = []
+        self.post: list[tuple[str, Column]] = []
+        self.hour_flags: list[str] = []
+        self._n = 0
+
+    def agg(self, expr: Column) -> str:
+        name = f"_a{self._n}"
+        self._n += 1
+        self.aggs.append(expr.alias(name))
+        return name
+
+
+def _standard(p: _Plan, e: SpecEntry) -> None:
+    col = e.out_columns[0]
+    v = F.col("value_number")
+    routed = (F.col("source") == e.source_table) & is_listed(F.col("code"), e.codes) & v.isNotNull()
+    tier = _tier_of(e, F.col("code"))
+    all_med = p.agg(F.median(F.when(routed, v)))
+    if "INV" in e.code_tiers:
+        kept_med = p.agg(F.median(F.when(routed & (tier.isNull() | (tier != "NON_INV")), v)))
+        has_inv = p.agg(F.max(F.when(routed & (tier == "INV"), F.lit(1)).otherwise(F.lit(0))))
+        p.hour_flags.append(has_inv)
+        hour_inv = F.max(F.col(has_inv)).over(Window.partitionBy("encounter_id", "ref_ts", "in_ts", "clock_hour"))
+        p.post.append((col, F.when(hour_inv == 1, F.col(kept_med)).otherwise(F.col(all_med))))
+    else:
+        p.post.append((col, F.col(all_med)))
+
+
+def _text_flag(p: _Plan, e: SpecEntry) -> None:
+    cand = (
         (F.col("source") == "assessments")
         & F.col("value_string").isNotNull()
-        & like_any(F.col("prop_name"), list(entry.search_props))
-    )
-    pattern = entry.exclusion_pattern or ""
-    text = F.concat_ws(" ", F.col("prop_name"), F.col("value_string"))
-    excluded = text.rlike("(?iu)" + pattern) if pattern else F.lit(False)
-    is_o2 = F.lower(F.col("prop_name")).contains(O2_DEVICE_FRAGMENT.lower())
-    cand = cand.withColumn("_excl", excluded).withColumn("_o2", is_o2)
-    flag = (
-        F.when(F.bool_or(F.col("_o2") & F.col("_excl")), F.lit(0))
-        .when(F.bool_or(~F.col("_excl")), F.lit(1))
-        .otherwise(F.lit(0))
+        & F.col("dict_prop").isNotNull()
+        & like_any(F.col("dict_prop"), list(e.search_props))
     )
-    agg = cand.groupBy(*TS_KEYS).agg(flag.alias("flag"))
-    return _long(agg, entry.out_columns[0], F.col("flag"))
-
-
-def extract_one_hot(decoded: DataFrame, entry: SpecEntry) -> DataFrame:
-    """One 0/1 column per state from the last code charted at each time (highest row id)."""
-    rows = decoded.where((F.col("source") == "assessments") & is_listed(F.col("prop_name"), entry.codes))
-    agg = rows.groupBy(*TS_KEYS).agg(F.max_by("prop_name", "row_id").alias("_code"))
-    pairs = [x for code, state in zip(entry.codes, entry.map_to) for x in (F.lit(code), F.lit(state))]
-    state = F.try_element_at(F.create_map(*pairs), F.col("_code")) if pairs else F.lit(None).cast("string")
-    agg = agg.withColumn("_state", state)
-    parts = [_long(agg, c, F.when(F.col("_state").eqNullSafe(F.lit(c)), 1).otherwise(0)) for c in entry.out_columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def extract_with_fallback(ctx: DataFrame, code_dictionary: DataFrame, entry: SpecEntry) -> DataFrame:
-    """FiO2 per timestamp: median of direct readings, else 21 + 4 x median oxygen flow (no cap).
-
-    Matched to the dictionary on attribute_id alone, each attribute once.
-    """
-    d = F.broadcast(dictionary_by_attribute(code_dictionary))
+    pattern = e.exclusion_pattern or ""
+    text = F.concat_ws(" ", F.col("dict_prop"), F.col("value_string"))
+    excl = text.rlike("(?iu)" + pattern) if pattern else F.lit(False)
+    o2 = F.lower(F.col("dict_prop")).contains(O2_DEVICE_FRAGMENT.lower())
+    n = p.agg(F.count_if(cand))
+    o2_excl = p.agg(F.bool_or(cand & o2 & excl))
+    kept = p.agg(F.bool_or(cand & ~excl))
+    flag = F.when(F.col(o2_excl), F.lit(0)).when(F.col(kept), F.lit(1)).otherwise(F.lit(0))
+    p.post.append((e.out_columns[0], F.when(F.col(n) > 0, flag)))
+
+
+def _one_hot(p: _Plan, e: SpecEntry) -> None:
+    is_cat = (F.col("source") == "assessments") & is_listed(F.col("dict_prop"), e.codes)
+    last = p.agg(F.max_by(F.when(is_cat, F.col("dict_prop")), F.when(is_cat, F.col("row_id"))))
+    n = p.agg(F.count_if(is_cat))
+    pairs = [x for code, state in zip(e.codes, e.map_to) for x in (F.lit(code), F.lit(state))]
+    state = F.try_element_at(F.create_map(*pairs), F.col(last)) if pairs else F.lit(None).cast("string")
+    for c in e.out_columns:
+        p.post.append((c, F.when(F.col(n) > 0, F.when(state.eqNullSafe(F.lit(c)), 1).otherwise(0))))
+
+
+def _dialysis(p: _Plan, e: SpecEntry) -> None:
+    rows = (F.col("source") == "assessments") & is_listed(F.col("dict_prop"), e.codes) & (F.col("value_number") > 0)
+    tier = _tier_of(e, F.col("dict_prop"))
+    n = p.agg(F.count_if(rows))
+    hdi = p.agg(F.bool_or(rows & (tier == DIALYSIS_TIERS[0])))
+    cv = p.agg(F.bool_or(rows & (tier == DIALYSIS_TIERS[1])))
+    absent_col, hdi_col, cv_col = dialysis_columns(e)
+    some = F.col(n) > 0
+    p.post.append((absent_col, F.when(some, F.lit(0))))
+    p.post.append((hdi_col, F.when(some, F.when(F.col(hdi), 1).otherwise(0))))
+    p.post.append((cv_col, F.when(some, F.when(F.col(cv) & ~F.col(hdi), 1).otherwise(0))))
+
+
+def _fio2(p: _Plan, e: SpecEntry) -> None:
+    rows = (F.col("source") == "assessments") & F.col("value_number").isNotNull() & is_listed(F.col("attr_prop"), e.codes)
+    tier = _tier_of(e, F.col("attr_prop"))
+    direct = p.agg(F.median(F.when(rows & (tier == "direct"), F.col("value_number"))))
+    flow = p.agg(F.median(F.when(rows & (tier == "flow"), F.col("value_number"))))
+    value = F.coalesce(F.col(direct), F.lit(FLOW_TO_FIO2_BASE) + F.lit(FLOW_TO_FIO2_PER_LPM) * F.col(flow))
+    p.post.append((e.out_columns[0], value))
+
+
+def _infusion(p: _Plan, e: SpecEntry, drug_ids: list[int]) -> None:
     rows = (
-        ctx.where((F.col("source") == "assessments") & F.col("value_number").isNotNull())
-        .join(d, "attribute_id")
-        .where(is_listed(F.col("dict_prop"), entry.codes))
+        (F.col("source") == "medications")
+        & is_listed(F.col("intervention_id"), drug_ids)
+        & is_listed(F.col("row_prop"), e.search_props)
+        & (F.col("value_number") > 0)
     )
-    pairs = [x for i, code in enumerate(entry.codes) for x in (F.lit(code), F.lit(entry.tier_of(i)))]
-    rows = rows.withColumn("_tier", F.try_element_at(F.create_map(*pairs), F.col("dict_prop")))
-    direct = F.median(F.when(F.col("_tier") == "direct", F.col("value_number")))
-    flow = F.median(F.when(F.col("_tier") == "flow", F.col("value_number")))
-    agg = rows.groupBy(*TS_KEYS).agg(direct.alias("_d"), flow.alias("_f"))
-    value = F.coalesce(F.col("_d"), F.lit(FLOW_TO_FIO2_BASE) + F.lit(FLOW_TO_FIO2_PER_LPM) * F.col("_f"))
-    return _long(agg, entry.out_columns[0], value)
-
-
-def extract_exclusive_modes(decoded: DataFrame, entry: SpecEntry) -> DataFrame:
-    """Dialysis flags from positive rows: intermittent wins over continuous; the absence column is 0."""
-    rows = decoded.where(
-        (F.col("source") == "assessments") & is_listed(F.col("prop_name"), entry.codes) & (F.col("value_number") > 0)
-    )
-    pairs = [x for i, code in enumerate(entry.codes) for x in (F.lit(code), F.lit(entry.tier_of(i)))]
-    rows = rows.withColumn("_tier", F.try_element_at(F.create_map(*pairs), F.col("prop_name")))
-    agg = rows.groupBy(*TS_KEYS).agg(
-        F.bool_or(F.col("_tier") == "hdi").alias("_hdi"), F.bool_or(F.col("_tier") == "cvvhf").alias("_cv")
-    )
-    hdi = F.when(F.coalesce(F.col("_hdi"), F.lit(False)), 1).otherwise(0)
-    cv = F.when(F.coalesce(F.col("_cv"), F.lit(False)) & ~F.coalesce(F.col("_hdi"), F.lit(False)), 1).otherwise(0)
-    absent_col, hdi_col, cv_col = dialysis_columns(entry)
-    out = _long(agg, absent_col, F.lit(0)).unionByName(_long(agg, hdi_col, hdi)).unionByName(_long(agg, cv_col, cv))
-    return out
+    n = p.agg(F.count_if(rows))
+    dose = p.agg(F.sum(F.when(rows, F.col("value_number"))))
+    p.post.append((e.out_columns[0], F.when(F.col(n) > 0, F.col(dose))))
 
 
-def dialysis_columns(entry: SpecEntry) -> tuple[str, str, str]:
-    """(absence, intermittent, continuous) column names of a dialysis entry, in its declared order."""
-    cols = list(entry.out_columns) + ["abs_dialyse", "dialyse_hdi", "dialyse_cvvhf"][len(entry.out_columns):]
-    return cols[0], cols[1], cols[2]
+def drug_intervention_ids(code_dictionary: DataFrame, labels) -> list[int]:
+    """Intervention ids carrying any of the drug labels (from the small fixed dictionary)."""
+    rows = code_dictionary.where(is_listed(F.col("label"), labels)).select("intervention_id").distinct().collect()
+    return sorted(int(r["intervention_id"]) for r in rows)
 
 
-def extract_infusion(ctx: DataFrame, code_dictionary: DataFrame, entry: SpecEntry) -> DataFrame:
-    """Sum of positive doses per timestamp for the listed drugs and properties."""
-    ids = code_dictionary.where(is_listed(F.col("label"), entry.codes)).select("intervention_id").distinct()
-    rows = (
-        ctx.where(
-            (F.col("source") == "medications")
-            & is_listed(F.col("prop_name"), entry.search_props)
-            & (F.col("value_number") > 0)
-        )
-        .join(F.broadcast(ids), "intervention_id", "left_semi")
+def per_timestamp(ctx: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Wide per-timestamp values of every observation-based spec column (static columns excluded)."""
+    spec.validate_sources()
+    p = _Plan()
+    for e in spec.active:
+        kind = e.effective_kind
+        if kind == "standard":
+            _standard(p, e)
+        elif kind == "regex_match":
+            _text_flag(p, e)
+        elif kind == "categorical_mapping":
+            _one_hot(p, e)
+        elif kind == "dialyse":
+            _dialysis(p, e)
+        elif kind == "fio2_corrected":
+            _fio2(p, e)
+        elif kind == "drip_medication":
+            _infusion(p, e, drug_intervention_ids(code_dictionary, e.codes))
+    if not p.post:
+        return ctx.select(*TS_KEYS).where(F.lit(False))
+    agg = decode_both(ctx, code_dictionary).groupBy(*TS_KEYS).agg(*p.aggs)
+    wide = agg.select(*TS_KEYS, *[expr.cast("double").alias(col) for col, expr in p.post])
+    cols = [col for col, _ in p.post]
+    present = F.lit(False)
+    for c in cols:
+        present = present | F.col(c).isNotNull()
+    return wide.where(present)
+
+
+def to_long(wide: DataFrame, columns: list[str]) -> DataFrame:
+    """(encounter_id, ref_ts, in_ts, column_name, ts, value) for every non-NULL value."""
+    cols = [c for c in columns if c in wide.columns]
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    return (
+        wide.select("encounter_id", "ref_ts", "in_ts", F.col("chart_ts").alias("ts"), F.explode(items).alias("_x"))
+        .where(F.col("_x.value").isNotNull())
+        .select("encounter_id", "ref_ts", "in_ts", "_x.column_name", "ts", "_x.value")
     )
-    agg = rows.groupBy(*TS_KEYS).agg(F.sum("value_number").alias("_dose"))
-    return _long(agg, entry.out_columns[0], F.col("_dose"))
 
 
 def static_points(requests: DataFrame, demographics: DataFrame, entry: SpecEntry) -> DataFrame:
@@ -168,31 +207,25 @@ def static_points(requests: DataFrame, demographics: DataFrame, entry: SpecEntry
 def extract_all(
     ctx: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame, demographics: DataFrame
 ) -> DataFrame:
-    """Apply the whole spec, entry by entry, and return all per-timestamp values.
-
-    ``ctx`` is ``in_context`` output.  The entries share one scan and one
-    shuffle of the observations; each kind adds only a local aggregate.
-    """
-    spec.validate_sources()
-    decoded = decode(ctx, code_dictionary)
-    parts: list[DataFrame] = []
-    if spec.entries_of("standard"):
-        parts.append(extract_numeric(route(decoded, spec)))
-    for e in spec.active:
-        kind = e.effective_kind
-        if kind == "regex_match":
-            parts.append(extract_text_flag(decoded, e))
-        elif kind == "categorical_mapping":
-            parts.append(extract_one_hot(decoded, e))
-        elif kind == "column_value":
-            parts.append(static_points(requests, demographics, e))
-        elif kind == "dialyse":
-            parts.append(extract_exclusive_modes(decoded, e))
-        elif kind == "fio2_corrected":
-            parts.append(extract_with_fallback(ctx, code_dictionary, e))
-        elif kind == "drip_medication":
-            parts.append(extract_infusion(ctx, code_dictionary, e))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Every spec column's per-timestamp values, long, including the static age point."""
+    wide = per_timestamp(ctx, code_dictionary, spec)
+    out = to_long(wide, spec.columns)
+    for e in spec.entries_of("column_value"):
+        out = out.unionByName(static_points(requests, demographics, e))
     return out
+
+
+def prefer_source(routed: DataFrame) -> DataFrame:
+    """Row-level view of the invasive-source preference: within a clock hour holding an
+    invasive reading of a feature, that feature's non-invasive readings are dropped."""
+    w = Window.partitionBy("encounter_id", "ref_ts", "column_name", "clock_hour")
+    has_inv = F.max(F.when(F.col("tier") == "INV", 1).otherwise(0)).over(w)
+    return routed.withColumn("_has_inv", has_inv).where(
+        F.col("tier").isNull() | (F.col("tier") != "NON_INV") | (F.col("_has_inv") == 0)
+    ).drop("_has_inv")
+
+
+def standard_rows(routed: DataFrame) -> DataFrame:
+    """Routed numeric rows of standard entries, after the invasive-source preference."""
+    r = routed.where((F.col("kind") == "standard") & F.col("value_number").isNotNull())
+    return prefer_source(r)

@@ -97,22 +97,31 @@ def window_facts(anchored: DataFrame) -> DataFrame:
     )
 
 
+FACT_COLUMNS = ["n_observed", "last_observed_ts", "last_feature_ts"]
+
+
 def densify_grid(anchored: DataFrame, spec: FeatureSpec, compact: bool = False) -> DataFrame:
     """Every hour from min(first hour, -23) to 0 for each window; added hours are NULL.
 
     With ``compact`` only the observed hours and the last 24 hours are kept.
     Imputation uses hour numbers, not row counts, so the last 24 hours come
-    out the same while a long stay is not expanded hour by hour.
+    out the same while a long stay is not expanded hour by hour.  The grid
+    rows are generated from each window's first row in the same pass (no
+    second branch over the window lineage), and the window's request facts
+    are carried on every row.
     """
     cols = spec.columns
-    facts = anchored.groupBy(*WINDOW_KEYS).agg(F.min("rel_hour").alias("_lo"))
+    facts = [c for c in FACT_COLUMNS if c in anchored.columns]
+    w = Window.partitionBy(*WINDOW_KEYS)
+    a = anchored.withColumn("_lo", F.min("rel_hour").over(w))
+    a = a.withColumn("_first", F.row_number().over(w.orderBy("rel_hour")) == 1)
     lo = F.lit(-(WINDOW_HOURS - 1)) if compact else F.least(F.col("_lo"), F.lit(-(WINDOW_HOURS - 1)))
-    grid = facts.select(*WINDOW_KEYS, F.explode(F.sequence(lo, F.lit(0))).alias("rel_hour"))
-    for c in cols:
-        grid = grid.withColumn(c, F.lit(None).cast("double"))
-    obs = anchored.select(*WINDOW_KEYS, "rel_hour", *cols)
-    both = obs.unionByName(grid)
-    return both.groupBy(*WINDOW_KEYS, "rel_hour").agg(*[F.max(c).alias(c) for c in cols])
+    own = F.array(F.struct(F.col("rel_hour").alias("r"), F.lit(False).alias("g")))
+    grid = F.transform(F.sequence(lo, F.lit(0)), lambda r: F.struct(r.alias("r"), F.lit(True).alias("g")))
+    a = a.withColumn("_x", F.explode(F.when(F.col("_first"), F.concat(own, grid)).otherwise(own)))
+    vals = [F.when(~F.col("_x.g"), F.col(c)).alias(c) for c in cols]
+    both = a.select(*WINDOW_KEYS, F.col("_x.r").cast("int").alias("rel_hour"), *vals, *facts)
+    return both.groupBy(*WINDOW_KEYS, "rel_hour").agg(*[F.max(c).alias(c) for c in cols + facts])
 
 
 def trailing_window(imputed: DataFrame) -> DataFrame:

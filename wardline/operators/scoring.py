@@ -47,16 +47,23 @@ def load_models(score_models: DataFrame, with_weights_only: bool = True) -> list
     return [p for p in packs if p.has_weights] if with_weights_only else packs
 
 
-def window_matrix(windows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per window: its 24 hourly vectors flattened in time order (hour -23 first)."""
+def window_matrix(windows: DataFrame, columns: list[str], carry: list[str] | None = None) -> DataFrame:
+    """One row per window: its 24 hourly vectors flattened in time order (hour -23 first).
+
+    ``carry`` names per-window columns (constant within a window) to keep.
+    """
+    carry = [c for c in (carry or []) if c in windows.columns]
     rows = F.sort_array(F.collect_list(F.struct(F.col("rel_hour"), F.array(*[F.col(c).cast("double") for c in columns]).alias("v"))))
-    return windows.groupBy(*WINDOW_KEYS).agg(rows.alias("_rows"), F.count(F.lit(1)).alias("n_steps")).select(
-        *WINDOW_KEYS, "n_steps", F.flatten(F.transform("_rows", lambda r: r["v"])).alias("x")
+    return windows.groupBy(*WINDOW_KEYS).agg(rows.alias("_rows"), F.count(F.lit(1)).alias("n_steps"), *[F.max(c).alias(c) for c in carry]).select(
+        *WINDOW_KEYS, *carry, "n_steps", F.flatten(F.transform("_rows", lambda r: r["v"])).alias("x")
     )
 
 
-def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack]) -> DataFrame:
-    """Raw logit of every model for every window, with an error when a model cannot score it."""
+def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None = None) -> DataFrame:
+    """Raw logit of every model for every window, with an error when a model cannot score it.
+
+    ``carry`` names per-window columns copied to every output row.
+    """
     n_cols = len(columns)
     index = {c: i for i, c in enumerate(columns)}
     plans = []
@@ -86,7 +93,26 @@ def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack
                 out["logit"] = out["logit"].astype("float64").where(out["error"].isna(), None)
                 yield out
 
-    return window_matrix(windows, columns).mapInPandas(score, LOGIT_SCHEMA)
+    mats = window_matrix(windows, columns, carry)
+    kept = [c for c in (carry or []) if c in mats.columns]
+    schema = LOGIT_SCHEMA
+    for c in kept:
+        schema = schema.add(mats.schema[c])
+    return mats.mapInPandas(_with_carry(score, kept), schema)
+
+
+def _with_carry(score, kept: list[str]):
+    """Wrap a scoring function so per-window columns are copied to its output rows."""
+    if not kept:
+        return score
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            carried = pdf[WINDOW_KEYS + kept]
+            for out in score(iter([pdf])):
+                yield out.merge(carried, on=WINDOW_KEYS, how="left")
+
+    return run
 
 
 def sequence_logits(sequences: DataFrame, models: list[ModelPack]) -> DataFrame:
@@ -142,18 +168,20 @@ def calibrate(logits: DataFrame, models: list[ModelPack]) -> DataFrame:
     )
 
 
-def score_by_group(calibrated: DataFrame) -> DataFrame:
+def score_by_group(calibrated: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Spread probabilities per window: global score, one subscore per organ system, failures."""
+    carry = [c for c in (carry or []) if c in calibrated.columns]
     failed = F.col("error").isNotNull() & (F.col("error") != NON_FINITE_LOGIT)
     aggs = [F.max(F.when((F.col("label") == GLOBAL_LABEL) & ~failed, F.col("p"))).alias("score")]
     aggs += [F.max(F.when((F.col("label") == s) & ~failed, F.col("p"))).alias(f"sys_{s}") for s in SYSTEM_LABELS]
     aggs.append(F.count(F.when(failed, 1)).cast("int").alias("n_failed"))
+    aggs += [F.max(c).alias(c) for c in carry]
     return calibrated.groupBy(*WINDOW_KEYS).agg(*aggs)
 
 
-def score_windows(windows: DataFrame, columns: list[str], models: list[ModelPack]) -> DataFrame:
-    """Windows -> one row per window with score, the eight subscores and n_failed."""
-    return score_by_group(calibrate(window_logits(windows, columns, models), models))
+def score_windows(windows: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None = None) -> DataFrame:
+    """Windows -> one row per window with score, the eight subscores, n_failed and the carried columns."""
+    return score_by_group(calibrate(window_logits(windows, columns, models, carry), models), carry)
 
 
 def round_scores(df: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.lstm import ModelPack
 from wardline.operators import cohort, scoring
-from wardline.operators.resample import WINDOW_KEYS
+from wardline.operators.resample import FACT_COLUMNS, WINDOW_KEYS
 from wardline.plans.windows import build_windows
+from wardline.session import materialize
 from wardline.sources.tables import Tables
 from wardline.spec import FeatureSpec
 
@@ -37,10 +38,9 @@ def score_requests_plan(
     Output: request columns, hour_offset, score, sys_*, n_failed,
     n_observed, last_observed_ts, last_feature_ts.
     """
-    req = unique_requests(requests)
+    req = materialize(unique_requests(requests), "requests")
     build = build_windows(tables, req, spec, offsets, obs=obs)
-    scores = scoring.score_windows(build.windows, spec.columns, models)
-    scored = scores.join(build.facts.drop("in_ts", "min_rel_hour"), WINDOW_KEYS)
+    scored = scoring.score_windows(build.windows, spec.columns, models, carry=FACT_COLUMNS)
     return req.join(scored, ["encounter_id", "ref_ts"])
 
 

@@ -27,8 +27,8 @@ class WindowBuild:
     values: DataFrame      # per-timestamp feature values
     anchored: DataFrame    # hourly rows per window before gridding
     grid: DataFrame        # grid before imputation
-    windows: DataFrame     # final 24-hour windows
-    facts: DataFrame       # one row per window: n_observed, last timestamps, in_ts
+    windows: DataFrame     # final 24-hour windows, request facts on every row
+    facts: DataFrame       # one row per window: n_observed, last timestamps, in_ts (inspection only)
 
 
 def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec, obs: DataFrame | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def build_windows(
         absent, hdi, cv = dialysis_columns(dial)
         last24 = resample.derive_absence_flag(last24, absent, hdi, cv)
     cols = spec.columns
-    windows = last24.select(*resample.WINDOW_KEYS, "rel_hour", *cols)
+    windows = last24.select(*resample.WINDOW_KEYS, "rel_hour", *cols, *resample.FACT_COLUMNS)
     return WindowBuild(values=values, anchored=anchored, grid=grid, windows=windows, facts=facts)
 
 

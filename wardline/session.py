@@ -81,3 +81,15 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(target, "wardline"), "zip", root_dir=root, base_dir="wardline")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write a (small, reused) intermediate table under the work folder and read it back.
+
+    Cuts the lineage so the table is computed once however many branches of
+    a plan read it, and survives the loss of the executors that built it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(run_dir(spark, name), "data")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
