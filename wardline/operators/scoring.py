@@ -95,9 +95,7 @@ def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack
 
     mats = window_matrix(windows, columns, carry)
     kept = [c for c in (carry or []) if c in mats.columns]
-    schema = LOGIT_SCHEMA
-    for c in kept:
-        schema = schema.add(mats.schema[c])
+    schema = T.StructType(list(LOGIT_SCHEMA.fields) + [mats.schema[c] for c in kept])
     return mats.mapInPandas(_with_carry(score, kept), schema)
 
 
