@@ -193,7 +193,7 @@ def scale_features(windows: DataFrame, columns: list[str], models: list[ModelPac
     items = []
     for m in models:
         if all(f in columns for f in m.features):
-            scaled = F.array(*[((F.col(f) - F.lit(float(c))) / F.lit(float(s))) for f, c, s in zip(m.features, m.center, m.scale)])
+            scaled = F.array(*[_standardise(F.col(f), float(c), float(s)) for f, c, s in zip(m.features, m.center, m.scale)])
             err = F.lit(None).cast("string")
         else:
             scaled = F.lit(None).cast("array<double>")
@@ -204,6 +204,15 @@ def scale_features(windows: DataFrame, columns: list[str], models: list[ModelPac
     )
 
 
+def _standardise(x, center: float, scale: float):
+    """(x - center) / scale with IEEE results for a zero scale (+/-inf, NaN) instead of an error."""
+    num = x - F.lit(center)
+    if scale != 0.0:
+        return num / F.lit(scale)
+    return (F.when(num > 0, F.lit(float("inf"))).when(num < 0, F.lit(float("-inf")))
+            .when(num == 0, F.lit(float("nan"))))
+
+
 def assemble_sequences(scaled: DataFrame) -> DataFrame:
     """Per window and model: the 24 scaled vectors ordered from hour -23 to 0 (NULL with an error)."""
     rows = F.sort_array(F.collect_list(F.struct("rel_hour", "scaled")))
