@@ -116,20 +116,23 @@ ENTRIES = [
 
 def ctx_rows(spark, rows):
     """rows: (row_id, source, chart_ts, attribute_id, intervention_id, value_number, value_string, prop_name)."""
-    schema = ("encounter_id long, ref_ts timestamp, in_ts timestamp, clock_hour timestamp, source string, row_id long, "
+    schema = ("encounter_id long, clock_hour timestamp, source string, row_id long, "
               "chart_ts timestamp, entered_ts timestamp, attribute_id long, intervention_id long, prop_name string, "
               "value_number double, value_string string")
-    ref, adm = dt(2025, 3, 2), dt(2025, 3, 1)
-    data = [(1, ref, adm, r[2].replace(minute=0, second=0), r[1], r[0], r[2], r[2], r[3], r[4], r[7], r[5], r[6]) for r in rows]
+    data = [(1, r[2].replace(minute=0, second=0), r[1], r[0], r[2], r[2], r[3], r[4], r[7], r[5], r[6]) for r in rows]
     return spark.createDataFrame(data, schema)
 
 
+def one_request(spark, ref=dt(2025, 3, 2)):
+    return spark.createDataFrame([(1, ref, dt(2025, 3, 1))], "encounter_id long, ref_ts timestamp, in_ts timestamp")
+
+
 def dictionary(spark):
     return spark.createDataFrame(DICT, SCHEMAS["code_dictionary"])
 
 
-def wide(spark, rows, entries=ENTRIES):
-    out = extract.per_timestamp(ctx_rows(spark, rows), dictionary(spark), FeatureSpec("t", list(entries)))
+def wide(spark, rows, entries=ENTRIES, ref=dt(2025, 3, 2)):
+    out = extract.per_timestamp(ctx_rows(spark, rows), dictionary(spark), FeatureSpec("t", list(entries)), one_request(spark, ref))
     return {r.chart_ts: r.asDict() for r in out.collect()}
 
 
@@ -144,6 +147,12 @@ def test_invasive_reading_removes_non_invasive_in_its_clock_hour(spark):
     assert {k: v["pam"] for k, v in got.items()} == {t(10, 50): 80.0, t(11, 5): 61.0}
 
 
+def test_reading_after_the_reference_time_never_removes_an_earlier_one(spark):
+    rows = [(1, "assessments", t(10, 5), 102, 2, 60.0, None, None), (3, "assessments", t(10, 50), 101, 1, 80.0, None, None)]
+    got = wide(spark, rows, ENTRIES[:1], ref=t(10, 30))
+    assert {k: v["pam"] for k, v in got.items()} == {t(10, 5): 60.0}
+
+
 def test_median_per_timestamp(spark):
     got = wide(spark, [(1, "assessments", t(10), 102, 2, 1.0, None, None), (2, "assessments", t(10), 102, 2, 4.0, None, None)], ENTRIES[:1])
     assert got[t(10)]["pam"] == 2.5

@@ -195,6 +195,7 @@ class _Extraction:
         self.census = _census(self.tb, self.t, units)
         self.requests = sweeps_plan.unique_requests(self.census)
         obs = _obs(self.tb).where(F.col("chart_ts") <= F.lit(self.t))
+        self.rows = observations.relevant_rows(obs, self.requests)
         self.ctx = observations.in_context(obs, self.requests)
 
     def routed(self) -> DataFrame:
@@ -210,7 +211,7 @@ def _only(spec: FeatureSpec, *entries) -> FeatureSpec:
 
 
 def _wide(x: "_Extraction", spec: FeatureSpec) -> DataFrame:
-    return extract.per_timestamp(x.ctx, x.tb.code_dictionary, spec)
+    return extract.per_timestamp(x.rows, x.tb.code_dictionary, spec, x.requests)
 
 
 def extract_numeric(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:

@@ -1,14 +1,14 @@
 """Feature extraction: per-timestamp values of every spec column in one pass.
 
-Input rows come from ``observations.in_context``: the observations of each
-scoring request, cut off at its time, de-duplicated and hash-partitioned on
-(encounter, ref_ts, clock hour).  Both dictionary look-ups are broadcast
-joins and the spec's routing is a set of column expressions, so every
-extractor kind becomes a conditional aggregate of a single ``groupBy`` on
-(encounter, ref_ts, clock hour, chart time).  That grouping is covered by the
-input partitioning, as is the clock-hour window of the invasive-source
-preference: the observations are scanned and shuffled once, whatever the
-number of features.
+Input rows come from ``observations.relevant_rows``: the observations of the
+requested encounters, de-duplicated and hash-partitioned on (encounter,
+clock hour).  Both dictionary look-ups are broadcast joins and the spec's
+routing is a set of column expressions, so every extractor kind becomes a
+conditional aggregate of a single ``groupBy`` on (encounter, clock hour,
+chart time).  That grouping is covered by the input partitioning, as is the
+clock-hour window of the invasive-source preference: the observations are
+scanned, shuffled and aggregated once, whatever the number of features and
+of reference times.
 
 The result is wide (one row per timestamp, one nullable column per spec
 column); ``to_long`` gives the ``(column_name, ts, value)`` form.
@@ -23,6 +23,7 @@ from wardline.functions.columns import like_any
 from wardline.operators.observations import dictionary_by_attribute, dictionary_by_pair, is_listed
 from wardline.spec import FeatureSpec, SpecEntry
 
+ROW_KEYS = ["encounter_id", "clock_hour", "chart_ts"]
 TS_KEYS = ["encounter_id", "ref_ts", "in_ts", "clock_hour", "chart_ts"]
 LONG_COLUMNS = ["encounter_id", "ref_ts", "in_ts", "column_name", "ts", "value"]
 FLOW_TO_FIO2_BASE = 21.0
@@ -81,7 +82,7 @@ def _standard(p: _Plan, e: SpecEntry) -> None:
         kept_med = p.agg(F.median(F.when(routed & (tier.isNull() | (tier != "NON_INV")), v)))
         has_inv = p.agg(F.max(F.when(routed & (tier == "INV"), F.lit(1)).otherwise(F.lit(0))))
         p.hour_flags.append(has_inv)
-        hour_inv = F.max(F.col(has_inv)).over(Window.partitionBy("encounter_id", "ref_ts", "in_ts", "clock_hour"))
+        hour_inv = F.max(F.col(has_inv)).over(Window.partitionBy("encounter_id", "clock_hour", "ref_ts", "in_ts"))
         p.post.append((col, F.when(hour_inv == 1, F.col(kept_med)).otherwise(F.col(all_med))))
     else:
         p.post.append((col, F.col(all_med)))
@@ -155,8 +156,16 @@ def drug_intervention_ids(code_dictionary: DataFrame, labels) -> list[int]:
     return sorted(int(r["intervention_id"]) for r in rows)
 
 
-def per_timestamp(ctx: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Wide per-timestamp values of every observation-based spec column (static columns excluded)."""
+def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame) -> DataFrame:
+    """Wide per-timestamp values of every observation-based spec column for every request.
+
+    ``rows`` come from ``observations.relevant_rows``.  The aggregates are
+    taken once per (encounter, chart time), which does not depend on the
+    reference time; the per-timestamp rows are then matched to each request
+    (chart time at or before ref_ts).  Only the invasive-source preference
+    looks across a clock hour, so it is applied after that match: a reading
+    after ref_ts never removes one before it.
+    """
     spec.validate_sources()
     p = _Plan()
     for e in spec.active:
@@ -174,9 +183,11 @@ def per_timestamp(ctx: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec)
         elif kind == "drip_medication":
             _infusion(p, e, drug_intervention_ids(code_dictionary, e.codes))
     if not p.post:
-        return ctx.select(*TS_KEYS).where(F.lit(False))
-    agg = decode_both(ctx, code_dictionary).groupBy(*TS_KEYS).agg(*p.aggs)
-    wide = agg.select(*TS_KEYS, *[expr.cast("double").alias(col) for col, expr in p.post])
+        return rows.join(requests.select("encounter_id", "ref_ts", "in_ts"), "encounter_id").select(*TS_KEYS).where(F.lit(False))
+    agg = decode_both(rows, code_dictionary).groupBy(*ROW_KEYS).agg(*p.aggs)
+    req = requests.select("encounter_id", "ref_ts", "in_ts")
+    matched = agg.join(req, "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
+    wide = matched.select(*TS_KEYS, *[expr.cast("double").alias(col) for col, expr in p.post])
     cols = [col for col, _ in p.post]
     present = F.lit(False)
     for c in cols:
@@ -205,10 +216,10 @@ def static_points(requests: DataFrame, demographics: DataFrame, entry: SpecEntry
 
 
 def extract_all(
-    ctx: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame, demographics: DataFrame
+    rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame, demographics: DataFrame
 ) -> DataFrame:
     """Every spec column's per-timestamp values, long, including the static age point."""
-    wide = per_timestamp(ctx, code_dictionary, spec)
+    wide = per_timestamp(rows, code_dictionary, spec, requests)
     out = to_long(wide, spec.columns)
     for e in spec.entries_of("column_value"):
         out = out.unionByName(static_points(requests, demographics, e))

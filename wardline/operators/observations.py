@@ -114,20 +114,27 @@ def cutoff_asof(obs: DataFrame, census: DataFrame) -> DataFrame:
     return obs.join(c, "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
 
 
-def in_context(obs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Observations of each scoring request, cut off at its time and de-duplicated.
-
-    ``requests`` holds one row per (encounter_id, ref_ts) with the stay's
-    in_ts.  Rows are hash-partitioned once on (encounter, ref_ts, clock hour):
-    de-duplication, the clock-hour source preference and every per-timestamp
-    extractor then run inside those partitions without another shuffle, and
-    one busy encounter is still spread over its hours.
+def relevant_rows(obs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Observations of the requested encounters up to their latest reference time, de-duplicated.
+
+    Rows are hash-partitioned once on (encounter, clock hour): a busy
+    encounter is spread over its hours, and de-duplication, the
+    per-timestamp aggregation and the clock-hour source preference all run
+    inside these partitions.  Nothing here depends on a particular
+    reference time, so each row is read and aggregated once however many
+    times (sweeps, trajectory offsets, backfill hours) ask for it.
     """
+    last = requests.groupBy("encounter_id").agg(F.max("ref_ts").alias("_last_ref"))
+    rows = obs.join(last, "encounter_id").where(F.col("chart_ts") <= F.col("_last_ref")).drop("_last_ref")
+    rows = rows.withColumn("clock_hour", F.date_trunc("hour", F.col("chart_ts")))
+    keys = ["encounter_id", "clock_hour"]
+    return rows.repartition(*keys).dropDuplicates(keys + ["source", "row_id"])
+
+
+def in_context(obs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Row-level observations of each request (encounter_id, ref_ts, in_ts), cut off at ref_ts."""
     r = requests.select("encounter_id", "ref_ts", "in_ts")
-    ctx = obs.join(r, "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
-    ctx = ctx.withColumn("clock_hour", F.date_trunc("hour", F.col("chart_ts")))
-    keys = ["encounter_id", "ref_ts", "clock_hour"]
-    return ctx.repartition(*keys).dropDuplicates(keys + ["source", "row_id"])
+    return relevant_rows(obs, requests).join(r, "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
 
 
 def filter_by_intervention(

@@ -39,9 +39,9 @@ def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec, obs:
     """
     if obs is None:
         obs = observations.canonical_observations(tables.assessments, tables.lab_results, tables.medications)
-    ctx = observations.in_context(obs, requests)
+    rows = observations.relevant_rows(obs, requests)
     demo = cohort.attach_demographics(tables.bed_stays, tables.encounters)
-    return extract.extract_all(ctx, tables.code_dictionary, spec, requests, demo)
+    return extract.extract_all(rows, tables.code_dictionary, spec, requests, demo)
 
 
 def build_windows(
