@@ -36,20 +36,26 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only a
-    local session without that setting gets its own fresh folder.
+    local session without that setting gets its own fresh folder (one per
+    application).
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="wardline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        configured = _LOCAL_DIRS.get(sc.applicationId)
+        if configured is None:
+            configured = tempfile.mkdtemp(prefix="wardline-")
+            _LOCAL_DIRS[sc.applicationId] = configured
+            sc.setCheckpointDir(configured)
     return configured
 
 
