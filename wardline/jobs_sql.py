@@ -312,3 +312,56 @@ WHERE o.source = 'medications' AND o.chart_ts <= c.ref_ts AND o.value_number > 0
   AND o.intervention_id IN (SELECT intervention_id FROM ids) AND o.prop_name IN (SELECT unnest(search_props) FROM e)
 GROUP BY o.encounter_id, o.chart_ts""",
 }
+
+
+
+# extract_all: every extractor's statement embedded whole as a subquery, plus the age point
+_EXTRACT_LONG = """
+, xnum AS (SELECT encounter_id, column_name, ts, value FROM ({numeric}))
+, xvent AS (SELECT encounter_id, 'is_ventilated' AS column_name, ts, is_ventilated::DOUBLE AS value FROM ({vent}))
+, xneuro AS (
+  SELECT encounter_id, c.column_name, ts, CASE c.column_name WHEN 'is_conscious' THEN is_conscious WHEN 'is_sedated' THEN is_sedated
+         ELSE is_not_alert END::DOUBLE AS value
+  FROM ({neuro}) n, (VALUES ('is_conscious'), ('is_sedated'), ('is_not_alert')) c(column_name))
+, xdial AS (
+  SELECT encounter_id, c.column_name, ts, CASE c.column_name WHEN 'abs_dialyse' THEN abs_dialyse WHEN 'dialyse_hdi' THEN dialyse_hdi
+         ELSE dialyse_cvvhf END::DOUBLE AS value
+  FROM ({dial}) d, (VALUES ('abs_dialyse'), ('dialyse_hdi'), ('dialyse_cvvhf')) c(column_name))
+, demo AS (
+  SELECT s.encounter_id, coalesce(CASE WHEN isnan(max(e.age)) THEN NULL ELSE max(e.age) END, 60.0) AS age, min(s.in_ts) AS first_in_ts
+  FROM bed_stays s LEFT JOIN (SELECT encounter_id, max(CASE WHEN isnan(age) THEN NULL ELSE age END) AS age FROM encounters GROUP BY 1) e
+  USING (encounter_id) GROUP BY s.encounter_id)
+, req AS (SELECT encounter_id, arg_max(in_ts, (in_ts, stay_id)) AS in_ts, arg_max(bed_label, (in_ts, stay_id)) AS bed_label
+          FROM census GROUP BY encounter_id)
+, xage AS (SELECT r.encounter_id, 'age' AS column_name, d.first_in_ts AS ts, d.age AS value FROM req r JOIN demo d USING (encounter_id))
+, xall AS (SELECT * FROM xnum UNION ALL SELECT * FROM xvent UNION ALL SELECT * FROM xneuro UNION ALL SELECT * FROM xdial
+           UNION ALL SELECT * FROM xage)
+"""
+
+
+def _extract_all_sql(final: str) -> str:
+    body = _EXTRACT_LONG.format(numeric=ORACLE_SQL["extract_numeric"], vent=ORACLE_SQL["extract_text_flag"],
+                                neuro=ORACLE_SQL["extract_one_hot"], dial=ORACLE_SQL["extract_exclusive_modes"])
+    return _with(T, CENSUS).rstrip("\n") + body + final
+
+
+ORACLE_SQL["extract_all"] = _extract_all_sql("SELECT encounter_id, column_name, ts, value FROM xall")
+ORACLE_SQL["hours_since_admission"] = _extract_all_sql("""
+SELECT DISTINCT x.encounter_id, x.ts, floor((epoch_us(x.ts) - epoch_us(r.in_ts)) / 3600000000.0)::BIGINT AS hour
+FROM xall x JOIN req r USING (encounter_id)""")
+ORACLE_SQL["anchor_hours"] = _extract_all_sql("""
+, hrs AS (SELECT DISTINCT x.encounter_id, x.ts, floor((epoch_us(x.ts) - epoch_us(r.in_ts)) / 3600000000.0)::BIGINT AS hour
+          FROM xall x JOIN req r USING (encounter_id))
+, m AS (SELECT *, max(hour) OVER (PARTITION BY encounter_id) AS mx FROM hrs)
+SELECT encounter_id, k.hour_offset, ts, hour - (mx - k.hour_offset) AS rel_hour
+FROM m, (VALUES (0), (1), (2), (3), (4), (5)) k(hour_offset) WHERE hour - (mx - k.hour_offset) <= 0""")
+
+_ALIGN_COLUMNS = ["pam", "pad", "heart_rate", "spo2", "temp", "fio2_corr", "glyc_cap", "nad_dose_poids", "is_ventilated",
+                  "is_conscious", "is_sedated", "is_not_alert", "creat", "num_plq", "bili_tot", "tp", "abs_dialyse",
+                  "dialyse_hdi", "dialyse_cvvhf"]
+
+ORACLE_SQL["align_features"] = _extract_all_sql("""
+, w AS (SELECT encounter_id, ts, """ + ", ".join(f"max(CASE WHEN column_name = '{c}' THEN value END) AS {c}" for c in _ALIGN_COLUMNS) + """
+        FROM xall GROUP BY encounter_id, ts)
+SELECT w.*, r.bed_label, r.in_ts, (epoch_us(w.ts) - epoch_us(r.in_ts)) / 3600000000.0 AS delta_hour, d.age
+FROM w JOIN req r USING (encounter_id) LEFT JOIN demo d USING (encounter_id)""")
