@@ -913,34 +913,22 @@ def train_sequence_model(spark: SparkSession, data_dir: str, label: str = "globa
     return spark.read.parquet(os.path.join(ex._dir, "model"))
 
 
-def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped") -> DataFrame:
-    """Adapt a fitted model's output layer to the labelled windows (recurrent layers frozen), recalibrate, publish."""
-    from wardline.functions.lstm import ModelPack
-    from wardline.operators.training import fit_temperature as fit
-    from wardline.operators.training import roc_auc as auc
+def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped",
+                    last_k_layers: int = 1, train_head: bool = True, reinit_output: bool = False) -> DataFrame:
+    """Adapt a fitted model to the labelled windows by retraining its last recurrent layers (and head); publish it."""
     from wardline.plans import training as tr
 
     ex = _Examples(spark, data_dir, label, spec_name)
     pack = ex.model()
-    split = ex.split()
+    cfg = tr.FineTuneConfig(last_k_layers=last_k_layers, train_head=train_head, reinit_output=reinit_output)
+    split = ex.split(cfg.val_ratio, cfg.seed)
     keys = split.join(ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts")), "outcome_id")
-    new_weights, _ = tr.fine_tune_head(ex.windows, keys, ex.spec.columns, pack, ex._dir)
-    tuned = ModelPack(**{**pack.__dict__, "weights": new_weights})
-    val = keys.where(F.col("split") == "val")
-    logits = scoring.window_logits(ex.windows.join(val.select("encounter_id", "ref_ts"), ["encounter_id", "ref_ts"], "left_semi"),
-                                   ex.spec.columns, [tuned])
-    vl = val.join(logits.drop("label"), ["encounter_id", "ref_ts"]).select("outcome_id", "label", "y", F.col("logit").alias("z"))
-    vl.write.mode("overwrite").parquet(os.path.join(ex._dir, "val_logits"))
-    vl = spark.read.parquet(os.path.join(ex._dir, "val_logits"))
-    t = fit(vl).temperature
-    val_auc = auc(vl.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z") / F.lit(t))))).collect()[0]["auc"]
-    weights = [(k, [int(s) for s in v.shape], [float(x) for x in v.ravel()]) for k, v in new_weights.items()]
+    weights, t, val_auc = tr.fine_tune(ex.windows, keys, ex.spec.columns, pack, cfg, ex._dir)
     wschema = "array<struct<name:string,shape:array<int>,values:array<double>>>"
-    row = (ex.tb.score_models.where(F.col("label") == label)
-           .withColumn("weights", F.lit(None).cast(wschema))
-           .withColumn("temperature", F.lit(float(t)))
-           .withColumn("val_auc", F.lit(float(val_auc))))
-    wdf = spark.createDataFrame([(label, weights)], f"label string, w {wschema}")
-    row = row.join(wdf, "label").withColumn("weights", F.col("w")).drop("w")
+    packed = [(k, [int(s) for s in v.shape], [float(x) for x in v.ravel()]) for k, v in weights.items()]
+    wdf = spark.createDataFrame([(label, packed)], f"label string, w {wschema}")
+    row = (ex.tb.score_models.where(F.col("label") == label).drop("weights")
+           .withColumn("temperature", F.lit(float(t))).withColumn("val_auc", F.lit(float(val_auc)))
+           .join(wdf, "label").withColumnRenamed("w", "weights"))
     row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
     return spark.read.parquet(os.path.join(ex._dir, "model"))
