@@ -25,6 +25,13 @@ from wardline.spec import FeatureSpec
 
 STORE_COLUMNS = ["source", "row_id", "encounter_id", "chart_ts", "entered_ts", "attribute_id", "intervention_id",
                  "prop_name", "value_number", "value_string"]
+# Stored rows are spread over this many encounter buckets, so a batch reads
+# back only the buckets of the encounters it touched.
+STORE_BUCKETS = 256
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("encounter_id")), F.lit(STORE_BUCKETS)).cast("int")
 
 
 class Rescorer:
@@ -40,10 +47,15 @@ class Rescorer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*STORE_COLUMNS).write.mode("overwrite").parquet(os.path.join(self.store, f"batch_id={batch_id}"))
+        (batch.select(*STORE_COLUMNS).withColumn("bucket", _bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.store, f"batch_id={batch_id}")))
         touched = batch.select("encounter_id").distinct()
         req = self.census.join(touched, "encounter_id", "left_semi")
-        stored = spark.read.parquet(self.store).select(*STORE_COLUMNS)
+        # at most STORE_BUCKETS small integers: the partitions to read back
+        buckets = [r["b"] for r in req.select(_bucket().alias("b")).distinct().collect()]
+        if not buckets:
+            return
+        stored = spark.read.parquet(self.store).where(F.col("bucket").isin(buckets)).select(*STORE_COLUMNS)
         scored = score_requests_plan(self.tables, unique_requests(req), self.spec, self.models, obs=stored)
         out = scoring.round_scores(scored.withColumn("calc_time", F.col("ref_ts")))
         (out.select(*SWEEP_COLUMNS, "n_observed", "last_observed_ts").withColumn("batch_id", F.lit(batch_id).cast("long"))
