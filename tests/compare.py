@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -40,14 +40,18 @@ def _norm(v):
         import decimal
 
         if isinstance(v, decimal.Decimal):
-            return round(float(v), 6)
+            return float(v)
     except ImportError:
         pass
     return v
 
 
+def _key(row: tuple):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
@@ -55,7 +59,18 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     names = res.columns
     data = res.fetchall()
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in data), key=repr)
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in data), key=_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal as multisets, floats within a relative 1e-9."""
+    return len(a) == len(b) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark, same
 from wardline import jobs
 from wardline.jobs_sql import ORACLE_SQL
 
@@ -22,4 +22,4 @@ def test_job_matches_sql(spark, data_root, cons, dataset, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, dataset))
     got = rows_of_spark(df)
     want = rows_of_duck(cons[dataset], ORACLE_SQL[name], df.columns)
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)

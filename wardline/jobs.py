@@ -932,3 +932,20 @@ def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", s
            .join(wdf, "label").withColumnRenamed("w", "weights"))
     row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
     return spark.read.parquet(os.path.join(ex._dir, "model"))
+
+
+# ---------------------------------------------------------------- operational views
+
+def unit_occupancy_hourly(spark: SparkSession, data_dir: str, start=None, end=None, units=None) -> DataFrame:
+    """Occupied beds, admissions and discharges per unit and hour; by default the 24 hours before t."""
+    tb = _tables(spark, data_dir)
+    if start is None or end is None:
+        end = reference_time(tb).replace(minute=0, second=0, microsecond=0)
+        start = end - timedelta(hours=24)
+    return analytics.unit_occupancy_hourly(tb.bed_stays, start, end, units)
+
+
+def score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between charting and entry per source and chart hour: how late rows reach a sweep."""
+    tb = _tables(spark, data_dir)
+    return analytics.entry_latency(tb.assessments, tb.lab_results)

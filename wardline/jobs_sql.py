@@ -365,3 +365,25 @@ ORACLE_SQL["align_features"] = _extract_all_sql("""
         FROM xall GROUP BY encounter_id, ts)
 SELECT w.*, r.bed_label, r.in_ts, (epoch_us(w.ts) - epoch_us(r.in_ts)) / 3600000000.0 AS delta_hour, d.age
 FROM w JOIN req r USING (encounter_id) LEFT JOIN demo d USING (encounter_id)""")
+
+ORACLE_SQL["unit_occupancy_hourly"] = _with(T) + """
+, b AS (SELECT date_trunc('hour', p.t) AS e FROM p)
+, hours AS (SELECT u.unit_id, h.hour_ts FROM (SELECT DISTINCT unit_id FROM bed_stays) u,
+            (SELECT unnest(generate_series(b.e - INTERVAL 24 HOUR, b.e - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts FROM b) h)
+, real AS (SELECT * FROM bed_stays WHERE bed_label IS NOT NULL AND bed_id <> 1)
+SELECT h.unit_id, h.hour_ts,
+  (SELECT count(*) FROM real s WHERE s.unit_id = h.unit_id AND s.in_ts <= h.hour_ts AND (s.out_ts IS NULL OR s.out_ts > h.hour_ts)) AS occupied,
+  (SELECT count(*) FROM real s WHERE s.unit_id = h.unit_id AND date_trunc('hour', s.in_ts) + INTERVAL 1 HOUR = h.hour_ts) AS admitted,
+  (SELECT count(*) FROM real s WHERE s.unit_id = h.unit_id AND date_trunc('hour', s.out_ts) + INTERVAL 1 HOUR = h.hour_ts) AS discharged
+FROM hours h"""
+
+ORACLE_SQL["score_latency"] = """
+WITH r AS (
+  SELECT DISTINCT ON (source, row_id) * FROM (
+    SELECT 'assessments' AS source, obs_id AS row_id, chart_ts, entered_ts FROM assessments
+    UNION ALL SELECT 'lab_results', result_id, chart_ts, entered_ts FROM lab_results)
+), d AS (SELECT source, date_trunc('hour', chart_ts) AS chart_hour, (epoch_us(entered_ts) - epoch_us(chart_ts)) / 60000000.0 AS d
+         FROM r WHERE entered_ts IS NOT NULL)
+SELECT source, chart_hour, count(*) AS n, median(d) AS median_delay_min, quantile_cont(d, 0.9) AS p90_delay_min,
+       max(d) AS max_delay_min, avg(CASE WHEN d > 60 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d GROUP BY source, chart_hour"""

@@ -212,3 +212,42 @@ def ward_summary(census: DataFrame, band_counts: DataFrame, stats: DataFrame, co
         "unit_id", "occupied", "n_critical", "n_watch", "n_stable", "mean_score", "sd_score",
         *[f"n_{k}" for k in INDICATORS], *pct,
     )
+
+
+def unit_occupancy_hourly(stays: DataFrame, start: datetime, end: datetime, units=None) -> DataFrame:
+    """Per unit and whole hour h in [start, end): beds occupied at h, admissions and discharges in [h - 1 h, h).
+
+    Only real labelled beds count, as in the census.  Stays expand to the
+    hours they cover, so the work follows the size of the output.
+    """
+    from wardline.operators.cohort import census_hourly
+
+    s = stays if units is None else stays.where(F.col("unit_id").isin(list(units) if not isinstance(units, int) else [units]))
+    real = s.where(F.col("bed_label").isNotNull() & (F.col("bed_id") != F.lit(1)))
+    occ = census_hourly(s, start, end).groupBy("unit_id", F.col("ref_ts").alias("hour_ts")).agg(F.count(F.lit(1)).alias("occupied"))
+    nxt = F.date_trunc("hour", F.col("_t")) + F.expr("INTERVAL 1 HOUR")
+    ins = (real.select("unit_id", F.col("in_ts").alias("_t")).withColumn("hour_ts", nxt)
+           .groupBy("unit_id", "hour_ts").agg(F.count(F.lit(1)).alias("admitted")))
+    outs = (real.where(F.col("out_ts").isNotNull()).select("unit_id", F.col("out_ts").alias("_t")).withColumn("hour_ts", nxt)
+            .groupBy("unit_id", "hour_ts").agg(F.count(F.lit(1)).alias("discharged")))
+    hours = (s.select("unit_id").distinct()
+             .withColumn("hour_ts", F.explode(F.sequence(F.lit(start), F.lit(end) - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR")))))
+    out = hours.join(occ, ["unit_id", "hour_ts"], "left").join(ins, ["unit_id", "hour_ts"], "left").join(outs, ["unit_id", "hour_ts"], "left")
+    return out.select("unit_id", "hour_ts", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["occupied", "admitted", "discharged"]])
+
+
+def entry_latency(assessments: DataFrame, lab_results: DataFrame) -> DataFrame:
+    """How late rows are entered: per source and chart hour, count, median, 90th percentile and maximum
+    delay in minutes, and the share entered more than an hour after charting.  Resent copies count once."""
+    from wardline.operators.observations import canonical_observations
+
+    obs = canonical_observations(assessments, lab_results, None).dropDuplicates(["source", "row_id"])
+    delay = (F.unix_micros("entered_ts") - F.unix_micros("chart_ts")) / F.lit(60_000_000.0)
+    rows = obs.where(F.col("entered_ts").isNotNull()).select("source", F.date_trunc("hour", "chart_ts").alias("chart_hour"), delay.alias("d"))
+    return rows.groupBy("source", "chart_hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.median("d").alias("median_delay_min"),
+        F.percentile("d", 0.9).alias("p90_delay_min"),
+        F.max("d").alias("max_delay_min"),
+        F.avg((F.col("d") > 60).cast("double")).alias("late_share"),
+    )
