@@ -211,3 +211,30 @@ def test_unknown_source_table_fails(bad):
     spec = FeatureSpec("t", [SpecEntry(1, "X", ("x",), bad, "standard", codes=("a",))])
     with pytest.raises(ValueError):
         spec.validate_sources()
+
+
+def test_lookup_sides_above_their_bounds_give_the_same_values(spark, monkeypatch):
+    from wardline.operators import lookup
+
+    rows = [(1, "assessments", t(10, 5), 102, 2, 60.0, None, None), (2, "assessments", t(10, 50), 101, 1, 80.0, None, None),
+            (3, "assessments", t(11), 103, 3, None, "VAC", None), (4, "assessments", t(11), 106, 6, 3.0, None, None),
+            (5, "assessments", t(12), 107, 7, 200.0, None, None), (6, "assessments", t(12), 110, 9, None, "Y", None),
+            (7, "medications", t(10), 120, 20, 0.1, None, "Dose/Weight"), (8, "medications", t(10), 120, 20, -0.1, None, "Dose/Weight"),
+            (9, "medications", t(11), None, 20, 0.3, None, "Dose/Weight"), (10, "medications", t(13), 120, 99, 0.4, None, "Dose/Weight")]
+    inlined = wide(spark, rows)
+    monkeypatch.setattr(lookup, "INLINE_MAX_IDS", 0)
+    monkeypatch.setattr(lookup, "LOOKUP_MAX_ROWS", 0)
+    assert extract.drug_intervention_ids(dictionary(spark), ("Infusion: drug",)) is None
+    assert lookup.lookup_hint(dictionary(spark)) is not F.broadcast
+    joined = wide(spark, rows)
+    assert joined == inlined
+    assert {k: v["nad"] for k, v in joined.items() if v["nad"] is not None} == {t(10): 0.1, t(11): 0.3}
+
+
+def test_lookup_hint_broadcasts_within_its_bound(spark):
+    from wardline.operators import lookup
+
+    assert lookup.lookup_hint(dictionary(spark), bound=len(DICT)) is F.broadcast
+    assert lookup.lookup_hint(dictionary(spark), bound=len(DICT) - 1) is not F.broadcast
+    assert lookup.bounded_ids(dictionary(spark), "intervention_id", bound=10) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 20]
+    assert lookup.bounded_ids(dictionary(spark), "intervention_id", bound=9) is None

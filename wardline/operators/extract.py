@@ -2,7 +2,8 @@
 
 Input rows come from ``observations.relevant_rows``: the observations of the
 requested encounters, de-duplicated and hash-partitioned on (encounter,
-clock hour).  Both dictionary look-ups are broadcast joins and the spec's
+clock hour).  Both dictionary look-ups are broadcast joins (after a size
+check) and the spec's
 routing is a set of column expressions, so every extractor kind becomes a
 conditional aggregate of a single ``groupBy`` on (encounter, clock hour,
 chart time).  That grouping is covered by the input partitioning, as is the
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import like_any
+from wardline.operators.lookup import bounded_ids, lookup_hint
 from wardline.operators.observations import dictionary_by_attribute, dictionary_by_pair, is_listed
 from wardline.spec import FeatureSpec, SpecEntry
 
@@ -33,13 +35,15 @@ DIALYSIS_TIERS = ("hdi", "cvvhf")
 
 
 def decode_both(ctx: DataFrame, code_dictionary: DataFrame) -> DataFrame:
-    """Attach the dictionary names found on both ids and on attribute_id alone (broadcast, left joins)."""
+    """Attach the dictionary names found on both ids and on attribute_id alone (left joins,
+    broadcast when the dictionary is within the lookup bound)."""
+    hint = lookup_hint(code_dictionary)
     pair = dictionary_by_pair(code_dictionary)
     attr = dictionary_by_attribute(code_dictionary).select("attribute_id", F.col("dict_prop").alias("attr_prop"))
     out = (
         ctx.withColumnRenamed("prop_name", "row_prop")
-        .join(F.broadcast(pair), ["attribute_id", "intervention_id"], "left")
-        .join(F.broadcast(attr), "attribute_id", "left")
+        .join(hint(pair), ["attribute_id", "intervention_id"], "left")
+        .join(hint(attr), "attribute_id", "left")
     )
     code = F.when(F.col("source") == "medications", F.col("dict_label")).otherwise(F.col("dict_prop"))
     return out.withColumn("code", code)
@@ -138,10 +142,12 @@ def _fio2(p: _Plan, e: SpecEntry) -> None:
     p.post.append((e.out_columns[0], value))
 
 
-def _infusion(p: _Plan, e: SpecEntry, drug_ids: list[int]) -> None:
+def _infusion(p: _Plan, e: SpecEntry, drug_ids: list[int] | str) -> None:
+    """``drug_ids`` is the inlined id list, or the name of a row flag set by ``_flag_drug_rows``."""
+    is_drug = F.col(drug_ids) if isinstance(drug_ids, str) else is_listed(F.col("intervention_id"), drug_ids)
     rows = (
         (F.col("source") == "medications")
-        & is_listed(F.col("intervention_id"), drug_ids)
+        & is_drug
         & is_listed(F.col("row_prop"), e.search_props)
         & (F.col("value_number") > 0)
     )
@@ -150,10 +156,24 @@ def _infusion(p: _Plan, e: SpecEntry, drug_ids: list[int]) -> None:
     p.post.append((e.out_columns[0], F.when(F.col(n) > 0, F.col(dose))))
 
 
-def drug_intervention_ids(code_dictionary: DataFrame, labels) -> list[int]:
-    """Intervention ids carrying any of the drug labels (from the small fixed dictionary)."""
-    rows = code_dictionary.where(is_listed(F.col("label"), labels)).select("intervention_id").distinct().collect()
-    return sorted(int(r["intervention_id"]) for r in rows)
+def drug_ids_table(code_dictionary: DataFrame, labels) -> DataFrame:
+    """Intervention ids carrying any of the drug labels."""
+    return code_dictionary.where(is_listed(F.col("label"), labels)).select("intervention_id").distinct()
+
+
+def drug_intervention_ids(code_dictionary: DataFrame, labels) -> list[int] | None:
+    """Intervention ids carrying any of the drug labels, or None when too many to inline."""
+    return bounded_ids(drug_ids_table(code_dictionary, labels), "intervention_id")
+
+
+def _flag_drug_rows(rows: DataFrame, code_dictionary: DataFrame, labels, flag: str) -> DataFrame:
+    """Mark rows whose intervention carries a listed drug label, by a join on the id table.
+
+    Used when the id list is too long to inline as a literal set.
+    """
+    ids = drug_ids_table(code_dictionary, labels).withColumn(flag, F.lit(True))
+    out = rows.join(lookup_hint(code_dictionary)(ids), "intervention_id", "left")
+    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame) -> DataFrame:
@@ -181,7 +201,12 @@ def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec
         elif kind == "fio2_corrected":
             _fio2(p, e)
         elif kind == "drip_medication":
-            _infusion(p, e, drug_intervention_ids(code_dictionary, e.codes))
+            ids = drug_intervention_ids(code_dictionary, e.codes)
+            if ids is None:
+                flag = f"_drug_{e.position}"
+                rows = _flag_drug_rows(rows, code_dictionary, e.codes, flag)
+                ids = flag
+            _infusion(p, e, ids)
     if not p.post:
         return rows.join(requests.select("encounter_id", "ref_ts", "in_ts"), "encounter_id").select(*TS_KEYS).where(F.lit(False))
     agg = decode_both(rows, code_dictionary).groupBy(*ROW_KEYS).agg(*p.aggs)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import nan_to_null
+from wardline.operators.lookup import lookup_hint
 from wardline.spec import FeatureSpec
 
 CANONICAL_COLUMNS = [
@@ -82,11 +83,12 @@ def dictionary_by_attribute(code_dictionary: DataFrame) -> DataFrame:
 def decode(obs: DataFrame, code_dictionary: DataFrame) -> DataFrame:
     """Attach dictionary names on both ids; rows without a matching pair are dropped.
 
-    The dictionary is a fixed vocabulary, so it is broadcast.  The row's own
+    The dictionary is broadcast when its row count is within the lookup
+    bound (a shuffle join otherwise).  The row's own
     property name (medications) is kept as ``row_prop``; ``code`` is the name
     the spec lists: the label for medications, the property name otherwise.
     """
-    d = F.broadcast(dictionary_by_pair(code_dictionary))
+    d = lookup_hint(code_dictionary)(dictionary_by_pair(code_dictionary))
     out = obs.withColumnRenamed("prop_name", "row_prop").join(d, ["attribute_id", "intervention_id"])
     return (
         out.withColumnRenamed("dict_prop", "prop_name")
@@ -146,7 +148,7 @@ def filter_by_intervention(
     dictionary rows match, and attribute_id is not used.
     """
     ids = code_dictionary.where(F.col("label").isin(list(drug_labels))).select("intervention_id").distinct()
-    return medications.where(F.col("prop_name").isin(list(props))).join(F.broadcast(ids), "intervention_id", "left_semi")
+    return medications.where(F.col("prop_name").isin(list(props))).join(lookup_hint(code_dictionary)(ids), "intervention_id", "left_semi")
 
 
 def is_listed(c: Column, values) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.analytics import INDICATORS, indicator_flags
+from wardline.operators.lookup import lookup_hint
 from wardline.operators.observations import dictionary_by_pair
 from wardline.spec import FeatureSpec
 
@@ -32,8 +33,8 @@ def indicator_windows(rows: DataFrame, stays: DataFrame, code_dictionary: DataFr
     marked = rows.withWatermark("chart_ts", lateness)
     decoded = (
         marked.drop("prop_name")
-        .join(F.broadcast(d), ["attribute_id", "intervention_id"])
-        .join(F.broadcast(patients), "encounter_id", "left_semi")
+        .join(lookup_hint(code_dictionary)(d), ["attribute_id", "intervention_id"])
+        .join(lookup_hint(patients)(patients), "encounter_id", "left_semi")
     )
     flags = indicator_flags(spec)
     any_flag = F.lit(False)
