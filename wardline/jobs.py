@@ -438,12 +438,16 @@ def score_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring jobs
 
+def _last_write_seq(score_log: DataFrame) -> int:
+    """The highest write sequence number in the log (0 for an empty log)."""
+    return int(score_log.agg(F.coalesce(F.max("write_seq"), F.lit(0))).first()[0])
+
+
 def _append_registry(spark, tb: Tables, new_rows: DataFrame, now: datetime, name: str) -> str:
     """Append new score rows to the log, merge (last write wins), expire, and write the registry."""
     log = registry.score_record(tb.score_log)
-    top = tb.score_log.agg(F.coalesce(F.max("write_seq"), F.lit(0)).alias("m"))
-    fresh = new_rows.select(*REGISTRY_OUT).withColumn("_i", F.monotonically_increasing_id())
-    fresh = fresh.crossJoin(F.broadcast(top)).withColumn("write_seq", F.col("m") + 1 + F.col("_i")).drop("m", "_i")
+    top = _last_write_seq(tb.score_log)
+    fresh = new_rows.select(*REGISTRY_OUT).withColumn("write_seq", F.lit(top + 1).cast("long") + F.monotonically_increasing_id())
     merged = registry.upsert_scores(registry.expire_scores(log.unionByName(fresh.select(*log.columns)), now))
     path = os.path.join(run_dir(spark, name), "registry")
     registry.write_registry(merged, path)
@@ -522,8 +526,8 @@ def point_in_time_score(spark: SparkSession, data_dir: str, spec_name: str = "sh
     out_dir = run_dir(spark, "point_in_time")
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
     result = spark.read.parquet(os.path.join(out_dir, "scores"))
-    top = tb.score_log.agg(F.coalesce(F.max("write_seq"), F.lit(0)).alias("m"))
-    patches = result.crossJoin(F.broadcast(top)).select((F.col("m") + F.col("request_id")).alias("write_seq"), *REGISTRY_OUT)
+    top = _last_write_seq(tb.score_log)
+    patches = result.select((F.lit(top).cast("long") + F.col("request_id")).alias("write_seq"), *REGISTRY_OUT)
     hist = registry.history_rows(tb.score_log).select(*LOG_OUT)
     beds = patches.select("bed_label").distinct()
     patched = registry.patch_histories(hist.join(beds, "bed_label", "left_semi"), patches)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import like_any, nan_to_null, parse_calc_time, round_half_up, severity_band
+from wardline.operators.lookup import lookup_hint
 from wardline.operators.observations import canonical_observations, decode, is_listed
 from wardline.sources.tables import SUBSCORE_COLUMNS, SUBSCORE_SYSTEMS
 from wardline.spec import FeatureSpec
@@ -37,7 +38,7 @@ def active_scores(registry: DataFrame, census: DataFrame, units: DataFrame) -> D
     enc = census.select("unit_id", "encounter_id").distinct()
     matched = registry.where(F.col("encounter_id").isNotNull()).join(enc, "encounter_id")
     empty = units.select("unit_id").distinct().join(census.select("unit_id").distinct(), "unit_id", "left_anti")
-    fallback = _with_const_key(registry).join(F.broadcast(_with_const_key(empty)), "_k").drop("_k")
+    fallback = _with_const_key(registry).join(lookup_hint(units)(_with_const_key(empty)), "_k").drop("_k")
     return matched.unionByName(fallback)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import nan_to_null
+from wardline.operators.lookup import lookup_hint
 
 PLACEHOLDER_BED_ID = 1
 DEFAULT_AGE = 60.0
@@ -150,7 +151,7 @@ def bed_inventory(stays: DataFrame, score_log: DataFrame, units=None) -> DataFra
         .select("bed_label")
         .distinct()
         .withColumn("_k", F.lit(1))
-        .join(F.broadcast(empty_units.withColumn("_k", F.lit(1))), "_k")
+        .join(lookup_hint(empty_units)(empty_units.withColumn("_k", F.lit(1))), "_k")
         .select("unit_id", "bed_label", F.lit("history").alias("source"))
     )
     out = census.unionByName(history)
