@@ -135,11 +135,17 @@ def cohort_prevalence(counts: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def weighted_subscores(registry: DataFrame) -> DataFrame:
-    """Subscore x global score per row and system; systems never filled for a bed are dropped."""
-    w = Window.partitionBy("bed_label")
-    df = registry.withColumn("_latest", F.max("calc_time").over(w))
-    for c in SUBSCORE_COLUMNS:
-        df = df.withColumn(f"_has_{c}", F.max(F.col(c).isNotNull().cast("int")).over(w))
+    """Subscore x global score per row and system; systems never filled for a bed are dropped.
+
+    The per-bed facts (latest time, which systems were ever filled) are a
+    partial aggregation joined back on the bed, so a bed with a very long
+    history is combined map-side instead of held whole by one window task.
+    """
+    facts = registry.groupBy("bed_label").agg(
+        F.max("calc_time").alias("_latest"),
+        *[F.max(F.col(c).isNotNull().cast("int")).alias(f"_has_{c}") for c in SUBSCORE_COLUMNS],
+    )
+    df = registry.join(facts, registry["bed_label"].eqNullSafe(facts["bed_label"])).drop(facts["bed_label"])
     items = [F.struct(F.lit(s).alias("system"), F.col(c).alias("sub"), F.col(f"_has_{c}").alias("has"))
              for s, c in zip(SUBSCORE_SYSTEMS, SUBSCORE_COLUMNS)]
     out = df.select("bed_label", "calc_time", "score", "_latest", F.explode(F.array(*items)).alias("_s"))
