@@ -40,6 +40,26 @@ def test_census_hourly_matches_census_at_each_hour(spark):
     assert (dt(2025, 3, 1, 12), 1) not in hourly and (dt(2025, 3, 1, 10), 1) in hourly
 
 
+def test_census_over_many_days_matches_brute_force(spark):
+    rows = [
+        (1, 10, 3, 5, "CH_1", dt(2025, 2, 20, 8), dt(2025, 3, 4, 6), 50.0),
+        (2, 11, 3, 6, "CH_2", dt(2025, 2, 27, 23, 59), None, 50.0),
+        (3, 12, 3, 7, "CH_3", dt(2025, 3, 2, 0), dt(2025, 3, 3, 0), 50.0),
+        (4, 13, 4, 8, "CH_4", dt(2025, 1, 1), dt(2025, 1, 2), 50.0),
+        (5, 14, 4, 9, "CH_5", dt(2025, 3, 9), None, 50.0),
+        (6, 15, 3, 5, "CH_1", dt(2025, 3, 4, 6), None, 50.0),
+        (7, 16, None, 10, "CH_6", dt(2025, 3, 1), None, 50.0),
+    ]
+    times = [dt(2025, 3, 1, 0), dt(2025, 3, 2, 0), dt(2025, 3, 3, 0), dt(2025, 3, 4, 6), dt(2025, 3, 5, 13, 30)]
+    sweeps = spark.createDataFrame([(u, t) for u in (3, 4) for t in times], "unit_id int, ref_ts timestamp")
+    got = {(r.ref_ts, r.stay_id) for r in cohort.census_asof(stays(spark, rows), sweeps).collect()}
+    want = {
+        (t, r[0]) for r in rows for u in (3, 4) for t in times
+        if r[2] == u and r[5] <= t and (r[6] is None or r[6] > t)
+    }
+    assert got == want
+
+
 def test_bed_search_prefers_shortest_label(spark):
     s = stays(spark, [
         (1, 10, 3, 5, "CH_10", dt(2025, 3, 1), None, 50.0),

@@ -45,6 +45,30 @@ def census_open(stays: DataFrame, now: datetime, units=None) -> DataFrame:
     )
 
 
+def _time_span(requests: DataFrame, time_col: str):
+    """(earliest, latest) of a request time column, as two driver-side scalars."""
+    row = requests.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _stays_by_day(stays: DataFrame, lo, hi) -> DataFrame:
+    """Each stay once per UTC day it covers within [lo, hi], as column ``_day``.
+
+    Used as the equi-key of interval joins: a request at time t can only
+    match stays listed on t's day, so a request meets the stays of its unit
+    open that day, not the unit's whole history.  Stays still open run to
+    ``hi``; stays outside the span are dropped.
+    """
+    if lo is None:
+        return stays.where(F.lit(False)).withColumn("_day", F.current_date())
+    start = F.greatest(F.to_date(F.col("in_ts")), F.to_date(F.lit(lo)))
+    end = F.least(F.to_date(F.coalesce(F.col("out_ts"), F.lit(hi))), F.to_date(F.lit(hi)))
+    return (
+        stays.where((F.col("in_ts") <= F.lit(hi)) & (F.col("out_ts").isNull() | (F.col("out_ts") > F.lit(lo))))
+        .withColumn("_day", F.explode(F.sequence(start, F.greatest(start, end), F.expr("INTERVAL 1 DAY"))))
+    )
+
+
 def census_asof(stays: DataFrame, sweeps: DataFrame) -> DataFrame:
     """Stays occupying a real bed of each sweep's unit at the sweep's ``ref_ts``.
 
@@ -52,10 +76,12 @@ def census_asof(stays: DataFrame, sweeps: DataFrame) -> DataFrame:
     execution broadcasts it when its measured size allows, and otherwise the
     join is a shuffle on unit_id.
     """
-    s = stays.where(_real_bed()).alias("s")
-    w = sweeps.select("unit_id", "ref_ts").dropDuplicates().alias("w")
+    w = sweeps.select("unit_id", "ref_ts").dropDuplicates()
+    lo, hi = _time_span(w, "ref_ts")
+    s = _stays_by_day(stays.where(_real_bed()), lo, hi).alias("s")
+    w = w.withColumn("_day", F.to_date(F.col("ref_ts"))).alias("w")
     return (
-        s.join(w, F.col("s.unit_id") == F.col("w.unit_id"))
+        s.join(w, (F.col("s.unit_id") == F.col("w.unit_id")) & (F.col("s._day") == F.col("w._day")))
         .where(_open_at(F.col("w.ref_ts"), "s.in_ts", "s.out_ts"))
         .select(
             F.col("w.ref_ts").alias("ref_ts"), "s.stay_id", "s.encounter_id", "s.bed_id", "s.bed_label",
@@ -96,11 +122,12 @@ def resolve_bed(stays: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("at_ts", F.col("ref_ts") - F.make_dt_interval(hours=F.col("hour_offset")))
         .withColumn("q", F.lower(F.trim(F.col("bed_query"))))
         .select("request_id", "unit_id", "ref_ts", "at_ts", "q")
-        .alias("r")
     )
-    s = stays.where(F.col("bed_id") != F.lit(PLACEHOLDER_BED_ID)).alias("s")
+    lo, hi = _time_span(r, "at_ts")
+    r = r.withColumn("_day", F.to_date(F.col("at_ts"))).alias("r")
+    s = _stays_by_day(stays.where(F.col("bed_id") != F.lit(PLACEHOLDER_BED_ID)), lo, hi).alias("s")
     label = F.lower(F.col("s.bed_label"))
-    cand = r.join(s, F.col("r.unit_id") == F.col("s.unit_id")).where(
+    cand = r.join(s, (F.col("r.unit_id") == F.col("s.unit_id")) & (F.col("r._day") == F.col("s._day"))).where(
         _open_at(F.col("r.at_ts"), "s.in_ts", "s.out_ts")
         & (label.contains(F.col("r.q")) | label.contains(F.concat(F.lit("0"), F.col("r.q"))))
     )
