@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -79,12 +80,9 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
     root = os.path.dirname(os.path.dirname(os.path.abspath(wardline.__file__)))
-    target = os.path.join(work_dir(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "wardline"), "zip", root_dir=root, base_dir="wardline")
+    # Code, not data: Spark copies the archive from the driver to every executor.
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="wardline-code-"), "wardline"), "zip", root_dir=root, base_dir="wardline")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
