@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import archives, licenses, pieces, piecewise, repeats, url_rules
+from wardline.llm import archives, leaks, licenses, neardup, perplexity, pieces, piecewise, repeats, url_rules
+from wardline.llm import main_text as main_text_labeller
 
 # (host, path, verdict)
 SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -51,3 +52,23 @@ def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the licence notices of all documents."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by near-equal sets of two-word shingles."""
+    return neardup.group_near_duplicates(_table(spark, data_dir, "documents"), shingle=2)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return main_text_labeller.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by their perplexity under a model of those labelled as good."""
+    return perplexity.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").filter("quality = 1"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find benchmark items in all documents."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
