@@ -8,8 +8,9 @@ whole shingle sets, and links are joined into groups.
 
 Shingles that many documents have are put behind all others, so that common
 phrases don't fill the lists.  Any order that is the same for all documents
-gives right results.  Within a list, documents are first compared with the
-smallest id only; after grouping, those still apart are compared with the rest.
+gives right results.  In a short list every two documents are compared; in a
+longer one, which near copies of one text fill, all are compared with a few of
+its documents, which is enough to join the group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from wardline.session import materialize, ship_package
 
 SKETCH = 48
 COMMON_SHARE = 1 / 200
+SHORT_LIST = 8
+LEAST_OVERLAP = 0.15  # of the shorter sketch's pairs; documents 80 % alike share about half
 COUNTED_AT_ONCE = 4_000_000
 LAST = np.uint64(1 << 63)
 
@@ -93,11 +96,12 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray)
                 [
                     batch.column(0).slice(lo, hi - lo),
                     pa.array(n),
+                    pa.array(rare),
                     pa.array(digest.view(np.int64)),
                     pa.array(least.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64))),
                 ],
-                names=["doc_id", "n_shingles", "digest", "least", "keys"],
+                names=["doc_id", "n_shingles", "n_rare", "digest", "least", "keys"],
             )
 
 
@@ -155,37 +159,33 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     counts = docs.select("text").mapInArrow(lambda it: _frequent(it, shingle), "shingle long, n long").groupBy("shingle").agg(least_count.alias("common"))
     # No more than the mean set size / COMMON_SHARE.
     common = np.sort(np.array([r.shingle for r in counts.filter("common").select("shingle").collect()], np.int64).view(np.uint64))
-    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common), "doc_id long, n_shingles long, digest long, least long, keys array<long>")
+    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common), "doc_id long, n_shingles long, n_rare long, digest long, least long, keys array<long>")
     sketches = materialize(sketches, "sketches")
 
     # Equal sets are one class, for which its smallest id stands.
     same = ["n_shingles", "digest", "least"]
     classes = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.select("doc_id", "n_shingles", F.explode("keys").alias("key")).repartition("key")
-    heads = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).filter("head != tail").drop("tail")
-    lists = materialize(entries.join(heads, "key"), "sketch-lists")
-
-    sizes_fit = "100 * least(x.n_shingles, y.n_shingles) >= {0} * greatest(x.n_shingles, y.n_shingles)".format(percent)
-    heads = lists.filter("doc_id = head").select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"))
-    stars = lists.filter("doc_id != head").join(heads, "key").filter(f"100 * least(n_shingles, a_size) >= {percent} * greatest(n_shingles, a_size)")
-    listed = lists.select("doc_id").distinct()
-    sets = materialize(docs.join(listed, "doc_id", "left_semi").mapInArrow(lambda it: _packed_sets(it, shingle), "doc_id long, shingles binary"), "shingle-sets")
-    sets = sets.dropDuplicates(["doc_id"]) if sets.count() > listed.count() else sets
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(lambda it: _confirmed(it, percent), "a long, b long")
-
-    links = materialize(confirm(stars.select("a", F.col("doc_id").alias("b")).distinct()), "links")
-    groups = connected(links)
-    placed = lists.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    open_lists = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("open")).filter("open").select("key")
-    placed = materialize(placed.join(open_lists, "key", "left_semi").select("key", "doc_id", "n_shingles", "root", "head"), "open-lists")
-    apart = placed.alias("x").join(placed.alias("y"), F.expr(f"x.key = y.key and x.root < y.root and x.doc_id != x.head and y.doc_id != y.head and {sizes_fit}"))
-    more = materialize(confirm(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()), "more-links")
-    if not more.isEmpty():
-        groups = connected(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
+    entries = firsts.select("doc_id", "n_shingles", "n_rare", F.explode("keys").alias("key")).repartition("key")
+    # Of a list's documents: the smallest id, the one with the least text of its own, and two at random.
+    heads = F.array_distinct(F.array(F.min("doc_id"), F.min_by("doc_id", "n_rare"), *(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in (1, 2))))
+    lists = entries.groupBy("key").agg(F.count("*").alias("length"), heads.alias("heads")).filter("length > 1")
+    lists = materialize(entries.join(lists, "key").drop("n_rare"), "sketch-lists")
+    short = lists.filter(F.col("length") <= SHORT_LIST).select("key", "doc_id", "n_shingles")
+    every_two = short.alias("x").join(short.alias("y"), F.expr(f"x.key = y.key and x.doc_id < y.doc_id and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
+    with_heads = lists.filter(F.col("length") > SHORT_LIST).select("doc_id", F.explode("heads").alias("head")).filter("doc_id != head")
+    pairs = every_two.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).unionByName(with_heads.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))).distinct()
+
+    # The overlap of two sketches tells whether whole sets are worth comparing.
+    a, b = (sketches.select(F.col("doc_id").alias(n), F.col("keys").alias(f"{n}_keys")) for n in ("a", "b"))
+    overlap = F.size(F.array_intersect("a_keys", "b_keys")) >= LEAST_OVERLAP * F.least(F.size("a_keys"), F.size("b_keys"))
+    likely = materialize(pairs.join(a, "a").join(b, "b").filter(overlap).select("a", "b").distinct(), "likely-pairs")
+    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = docs.dropDuplicates(["doc_id"]) if sketches.count() > sketches.select("doc_id").distinct().count() else docs
+    sets = materialize(sets.join(compared, "doc_id", "left_semi").mapInArrow(lambda it: _packed_sets(it, shingle), "doc_id long, shingles binary"), "shingle-sets")
+    a, b = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("a", "b"))
+    links = likely.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(lambda it: _confirmed(it, percent), "a long, b long")
+    groups = connected(materialize(links, "links"))
 
     members = sketches.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     found = members.join(groups.withColumnRenamed("id", "first"), "first", "left")
