@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import lstm_train
 from wardline.functions.columns import parse_calc_time, round_half_up, severity_band
-from wardline.operators import analytics, registry, training
+from wardline.operators import analytics, cohort, registry, training
 from wardline.sources.tables import SCHEMAS, SUBSCORE_COLUMNS
 
 
@@ -75,13 +75,34 @@ def test_recent_points_keep_six(spark):
     assert sorted(r.rank for r in got) == [1, 2, 3, 4, 5, 6] and min(r.calc_time for r in got) == dt(2025, 3, 1, 3)
 
 
-def test_active_scores_fall_back_to_everything_for_an_empty_census(spark):
+def test_active_scores_keep_everything_once_when_no_unit_has_patients(spark):
     reg = spark.createDataFrame([(dt(2025, 3, 1), "A", 1, 0.5), (dt(2025, 3, 1), "B", 2, 0.6), (dt(2025, 3, 1), "C", None, 0.1)],
                                 "calc_time timestamp, bed_label string, encounter_id long, score double")
     census = spark.createDataFrame([(3, 1)], "unit_id int, encounter_id long")
     units = spark.createDataFrame([(3,), (4,)], "unit_id int")
-    got = sorted((r.unit_id, r.bed_label) for r in analytics.active_scores(reg, census, units).collect())
-    assert got == [(3, "A"), (4, "A"), (4, "B"), (4, "C")]
+    # Unit 4 is empty, but unit 3 is not: only its patient counts.
+    assert [(r.unit_id, r.bed_label) for r in analytics.active_scores(reg, census, units).collect()] == [(3, "A")]
+    everything = analytics.active_scores(reg, census.limit(0), units).collect()
+    assert sorted(r.bed_label for r in everything) == ["A", "B", "C"]
+
+
+def test_bed_inventory_falls_back_once(spark):
+    stays = spark.createDataFrame([(3, 7, "A", 1), (4, 1, None, 2)], "unit_id int, bed_id long, bed_label string, stay_id long")
+    log = spark.createDataFrame([("A",), ("Z",), ("Z",), (None,)], "bed_label string")
+    listed = cohort.bed_inventory(stays, log).collect()
+    assert [(r.bed_label, r.source) for r in listed] == [("A", "census")]
+    fallback = cohort.bed_inventory(stays.where("unit_id = 4"), log).collect()
+    assert sorted((r.bed_label, r.source) for r in fallback) == [("A", "history"), ("Z", "history")]
+
+
+def test_bed_histories_keep_blanks_microseconds_and_other_beds(spark, tmp_path):
+    schema = "write_seq long, calc_time timestamp, bed_label string"
+    at = dt(2025, 3, 1, 4).replace(microsecond=123456)
+    path = str(tmp_path / "histories")
+    registry.write_bed_histories(spark.createDataFrame([(1, at, "  ab/ch_7 "), (2, at, "B")], schema), path)
+    registry.write_bed_histories(spark.createDataFrame([(3, at, "B")], schema), path)
+    got = registry.read_bed_histories(spark, path, schema + ", file_name string").collect()
+    assert sorted((r.write_seq, r.calc_time, r.bed_label) for r in got) == [(1, at, "  ab/ch_7 "), (3, at, "B")]
 
 
 def test_board_keeps_vacant_and_unscored_beds(spark):

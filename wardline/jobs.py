@@ -72,14 +72,13 @@ def sweep_table(tables: Tables, t: datetime | None = None, units=None) -> DataFr
 
 
 def sweep_request_times(tables: Tables, units=None) -> DataFrame:
-    """(unit_id, ref_ts) for every unit at every requested sweep time."""
-    times = tables.score_requests.where(F.col("mode") == "sweep").select("ref_ts").distinct()
-    return _units_times(tables, times, units)
+    """The requested sweeps: (unit_id, ref_ts), each once."""
+    asked = tables.score_requests.where(F.col("mode") == "sweep").select("unit_id", "ref_ts").distinct()
+    return asked if units is None else asked.where(F.col("unit_id").isin(list(units) if not isinstance(units, int) else [units]))
 
 
 def _units_times(tables: Tables, times: DataFrame, units=None) -> DataFrame:
-    # every unit at every requested time: an equi-join on a constant key with
-    # the (small) list of distinct request times
+    # every unit at one time
     u = unit_table(tables, units).withColumn("_k", F.lit(1))
     return u.join(times.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
@@ -152,8 +151,11 @@ def bed_inventory(spark: SparkSession, data_dir: str, units=None) -> DataFrame:
 def cutoff_asof(spark: SparkSession, data_dir: str, t: datetime | None = None, units=None) -> DataFrame:
     tb = _tables(spark, data_dir)
     t = t or reference_time(tb)
-    obs = observations.load_observations(tb.assessments, tb.lab_results, tb.medications).where(F.col("chart_ts") <= F.lit(t))
-    cut = observations.cutoff_asof(obs, _census(tb, t, units))
+    census = _census(tb, t, units)
+    present = census.select("encounter_id").distinct()
+    # Resent copies are equal, so rows can be dropped before copies are removed.
+    sources = [s.where(F.col("chart_ts") <= F.lit(t)).join(present, "encounter_id", "left_semi").select(s.columns) for s in (tb.assessments, tb.lab_results, tb.medications)]
+    cut = observations.cutoff_asof(observations.load_observations(*sources), census)
     return cut.select("source", "row_id", "encounter_id", "chart_ts", "attribute_id", "intervention_id", "value_number", "value_string")
 
 
@@ -163,8 +165,7 @@ def filter_by_intervention(spark: SparkSession, data_dir: str, drug_labels=None,
         entry = _spec(tb, "extended").entry_for_kind("drip_medication")
         drug_labels = drug_labels if drug_labels is not None else list(entry.codes)
         props = props if props is not None else list(entry.search_props)
-    meds = tb.medications.dropDuplicates(["med_id"])
-    out = observations.filter_by_intervention(meds, tb.code_dictionary, drug_labels, props)
+    out = observations.filter_by_intervention(tb.medications, tb.code_dictionary, drug_labels, props).dropDuplicates(["med_id"])
     return out.select("med_id", "encounter_id", "chart_ts", "intervention_id", "prop_name", "value_number")
 
 
@@ -604,7 +605,7 @@ def patch_bed_history(spark: SparkSession, data_dir: str, w: int | None = None)
     tb = _tables(spark, data_dir)
     p = registry.parsed(tb.score_log).where(F.col("calc_time").isNotNull()).select(*LOG_OUT)
     if w is None:
-        w = int(tb.score_log.agg(F.max("write_seq")).collect()[0][0] * 0.9)
+        w = int((tb.score_log.agg(F.max("write_seq")).collect()[0][0] or 0) * 0.9)
     hist = registry.upsert_scores(p.where(F.col("write_seq") <= w))
     patches = p.where(F.col("write_seq") > w)
     return registry.patch_histories(hist.select(*LOG_OUT), patches).select(*LOG_OUT)

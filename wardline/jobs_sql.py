@@ -136,9 +136,9 @@ FROM decoded d JOIN routes r ON d.source = r.source AND d.code = r.code""",
 SELECT stay_id, encounter_id, bed_id, bed_label, in_ts FROM bed_stays, p
 WHERE out_ts IS NULL AND in_ts <= p.t AND bed_label IS NOT NULL AND bed_id <> 1""",
     "census_asof": """
-WITH times AS (SELECT DISTINCT ref_ts FROM score_requests WHERE mode = 'sweep')
+WITH times AS (SELECT DISTINCT unit_id, ref_ts FROM score_requests WHERE mode = 'sweep')
 SELECT t.ref_ts, s.stay_id, s.encounter_id, s.bed_id, s.bed_label, s.in_ts
-FROM bed_stays s, times t
+FROM bed_stays s JOIN times t USING (unit_id)
 WHERE s.bed_label IS NOT NULL AND s.bed_id <> 1 AND s.in_ts <= t.ref_ts AND (s.out_ts IS NULL OR s.out_ts > t.ref_ts)""",
     "resolve_bed": """
 WITH r AS (

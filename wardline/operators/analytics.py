@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import like_any, nan_to_null, parse_calc_time, round_half_up, severity_band
-from wardline.operators.lookup import lookup_hint
 from wardline.operators.observations import canonical_observations, decode, is_listed
 from wardline.sources.tables import SUBSCORE_COLUMNS, SUBSCORE_SYSTEMS
 from wardline.spec import FeatureSpec
@@ -26,20 +25,18 @@ RECENT_POINTS = 6
 INDICATORS = ["ventilated", "vasopressor", "dialysed", "febrile"]
 
 
-def _with_const_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def active_scores(registry: DataFrame, census: DataFrame, units: DataFrame) -> DataFrame:
-    """Registry rows of each unit's current patients; all rows for a unit whose census is empty.
+    """Registry rows of the current patients; when no unit in scope has any, all rows, each once.
 
-    ``units`` lists the unit ids in scope; the output carries unit_id.
+    ``units`` lists the unit ids in scope; the output carries unit_id (the
+    smallest in scope for rows kept without a census).
     """
     enc = census.select("unit_id", "encounter_id").distinct()
     matched = registry.where(F.col("encounter_id").isNotNull()).join(enc, "encounter_id")
-    empty = units.select("unit_id").distinct().join(census.select("unit_id").distinct(), "unit_id", "left_anti")
-    fallback = _with_const_key(registry).join(lookup_hint(units)(_with_const_key(empty)), "_k").drop("_k")
-    return matched.unionByName(fallback)
+    if not census.isEmpty():
+        return matched
+    first = units.agg(F.min("unit_id")).first()[0]
+    return registry.withColumn("unit_id", F.lit(first).cast(units.schema["unit_id"].dataType))
 
 
 def latest_score(active: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import nan_to_null
-from wardline.operators.lookup import lookup_hint
 
 PLACEHOLDER_BED_ID = 1
 DEFAULT_AGE = 60.0
@@ -162,8 +161,8 @@ def bed_inventory(stays: DataFrame, score_log: DataFrame, units=None) -> DataFra
     """Beds of each unit for the ward board, with the score history as fallback.
 
     Real labelled beds whose label does not end in 'P' (recovery places),
-    compared as stored.  A unit with no such bed falls back to the labels
-    seen in the score history (source 'history').
+    compared as stored.  When no unit in scope has such a bed, the labels seen
+    in the score history are listed instead, each once (source 'history').
     """
     scoped = _in_unit(stays, units)
     census = (
@@ -172,17 +171,11 @@ def bed_inventory(stays: DataFrame, score_log: DataFrame, units=None) -> DataFra
         .distinct()
         .withColumn("source", F.lit("census"))
     )
-    empty_units = scoped.select("unit_id").distinct().join(census.select("unit_id").distinct(), "unit_id", "left_anti")
-    history = (
-        score_log.where(F.col("bed_label").isNotNull())
-        .select("bed_label")
-        .distinct()
-        .withColumn("_k", F.lit(1))
-        .join(lookup_hint(empty_units)(empty_units.withColumn("_k", F.lit(1))), "_k")
-        .select("unit_id", "bed_label", F.lit("history").alias("source"))
-    )
-    out = census.unionByName(history)
-    return out.groupBy("unit_id", "bed_label").agg(F.min("source").alias("source"))
+    if not census.isEmpty():
+        return census
+    first = scoped.agg(F.min("unit_id")).first()[0]
+    unit = F.lit(first).cast(stays.schema["unit_id"].dataType)
+    return score_log.where(F.col("bed_label").isNotNull()).select(unit.alias("unit_id"), "bed_label", F.lit("history").alias("source")).distinct()
 
 
 def attach_demographics(stays: DataFrame, encounters: DataFrame) -> DataFrame:

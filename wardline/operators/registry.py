@@ -68,9 +68,9 @@ def unparsable_count(log: DataFrame) -> DataFrame:
 
 
 def write_registry(registry: DataFrame, path: str) -> None:
-    """Write the registry partitioned by calculation date."""
+    """Write the registry partitioned by calculation date, each date's beds in up to eight tasks."""
     (registry.withColumn("calc_date", F.to_date("calc_time"))
-     .repartition("calc_date")
+     .repartition("calc_date", F.pmod(F.xxhash64("bed_label"), F.lit(8)))
      .write.mode("overwrite").partitionBy("calc_date").parquet(path))
 
 
@@ -84,6 +84,13 @@ def history_rows(log: DataFrame) -> DataFrame:
     return parsed(log).where(F.col("calc_time").isNotNull() & F.col("bed_label").isNotNull())
 
 
+# Labels keep their blanks and times their microseconds.
+HISTORY_FORMAT = {
+    "header": True, "sep": ";", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_bed_histories(rows: DataFrame, path: str) -> None:
     """One time-sorted ';' file per bed, replacing only the beds present (dynamic partition overwrite)."""
     out = rows.withColumn("file_name", history_file_name(F.col("bed_label")))
@@ -91,14 +98,14 @@ def write_bed_histories(rows: DataFrame, path: str) -> None:
      .sortWithinPartitions("file_name", "calc_time", "write_seq")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("sep", ";")
+     .options(**HISTORY_FORMAT)
      .partitionBy("file_name")
      .csv(path))
 
 
 def read_bed_histories(spark, path: str, schema) -> DataFrame:
     """Read the bed files back with their file name and 1-based position by (calc_time, write_seq)."""
-    df = spark.read.schema(schema).option("header", True).option("sep", ";").csv(path)
+    df = spark.read.schema(schema).options(**HISTORY_FORMAT).csv(path)
     w = Window.partitionBy("file_name").orderBy("calc_time", "write_seq")
     return df.withColumn("pos", F.row_number().over(w))
 

@@ -38,7 +38,9 @@ def read_score_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """
     try:
         lines = spark.read.text(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = spark.createDataFrame([], CSV_SCHEMA)
         return empty, spark.createDataFrame([(0,)], "skipped_lines long")
     n = len(CSV_COLUMNS)
