@@ -9,8 +9,9 @@ whole shingle sets, and links are joined into groups.
 Shingles that many documents have are put behind all others, so that common
 phrases don't fill the lists.  Any order that is the same for all documents
 gives right results.  In a short list every two documents are compared; in a
-longer one, which near copies of one text fill, all are compared with a few of
-its documents, which is enough to join the group.
+longer one, which near copies of one text fill, all are first compared with a
+few of its documents, which joins most of the group.  What a long list then
+still holds of other groups is compared with all of the list.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SKETCH = 48
 COMMON_SHARE = 1 / 200
 SHORT_LIST = 8
 LEAST_OVERLAP = 0.15  # of the shorter sketch's pairs; documents 80 % alike share about half
+SIGNATURE_DISTANCE = 20  # bits of 64; documents 80 % alike differ in 6 on average, and in over 20 once in a million
+SPLIT_LIST = 2000
 COUNTED_AT_ONCE = 4_000_000
 LAST = np.uint64(1 << 63)
 
@@ -69,6 +72,32 @@ def _frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield counted(sets, docs)
 
 
+def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """64 bits per row: one bit of the least hash in each of 64 bins.  ``values`` ascend within a row."""
+    bits = np.zeros((n_rows, 64), np.uint8)
+    # Of several values for one cell the last assigned stays, so go from the greatest to the least.
+    bits[rows[::-1], (values[::-1] & np.uint64(63)).astype(np.int64)] = (values[::-1] >> np.uint64(6)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def parities(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """256 bits per row, as four numbers: whether the row has an odd number of hashes in each of 256 bins.
+
+    Every bit in which two rows differ takes a shingle that only one of them has.
+    """
+    bins = ((values >> np.uint64(12)) & np.uint64(255)).astype(np.int64)
+    odd = np.bincount(rows * 256 + bins, minlength=n_rows * 256).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(n_rows, 256), axis=1).view(np.int64).ravel()
+
+
+def _may_link(x: str, y: str, percent: int) -> str:
+    """False where sizes or parities rule out a link, or signatures make one all but impossible."""
+    apart = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(4))
+    return f"""100 * least({x}.n_shingles, {y}.n_shingles) >= {percent} * greatest({x}.n_shingles, {y}.n_shingles)
+        and {100 + percent} * ({apart}) <= {100 - percent} * ({x}.n_shingles + {y}.n_shingles)
+        and bit_count({x}.signature ^ {y}.signature) <= {SIGNATURE_DISTANCE}"""
+
+
 def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, data, offsets in text_chunks(batch.column(1)):
@@ -99,9 +128,11 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray)
                     pa.array(rare),
                     pa.array(digest.view(np.int64)),
                     pa.array(least.view(np.int64)),
+                    pa.array(signatures(values, rows, hi - lo)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * 4), pa.array(parities(values, rows, hi - lo))),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64))),
                 ],
-                names=["doc_id", "n_shingles", "n_rare", "digest", "least", "keys"],
+                names=["doc_id", "n_shingles", "n_rare", "digest", "least", "signature", "parity", "keys"],
             )
 
 
@@ -144,6 +175,25 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of one list but different groups that may be linked.
+
+    At least one of such two documents is outside the list's main group, so
+    only those outside it are compared with the whole list.
+    """
+    entries = lists.select("key", "doc_id", "n_shingles", "signature", "parity", "length").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    entries = entries.withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = entries.groupBy("key", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    entries = materialize(entries.join(mixed.drop("groups"), "key").withColumn("parts", F.ceil(F.col("length") / SPLIT_LIST)), "mixed-lists")
+    outside = entries.filter("root != main").withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
+    everyone = entries.withColumn("part", F.pmod(F.hash("doc_id"), F.col("parts")).cast("int"))
+    alike = f"""x.key = y.key and x.part = y.part and x.root != y.root and (x.doc_id < y.doc_id or y.root = y.main)
+        and {_may_link("x", "y", percent)}"""
+    found = outside.alias("x").join(everyone.alias("y"), F.expr(alike))
+    return found.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose distinct word shingles overlap by at least ``percent`` of their union (80 or more).
 
@@ -159,33 +209,42 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     counts = docs.select("text").mapInArrow(lambda it: _frequent(it, shingle), "shingle long, n long").groupBy("shingle").agg(least_count.alias("common"))
     # No more than the mean set size / COMMON_SHARE.
     common = np.sort(np.array([r.shingle for r in counts.filter("common").select("shingle").collect()], np.int64).view(np.uint64))
-    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common), "doc_id long, n_shingles long, n_rare long, digest long, least long, keys array<long>")
+    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common), "doc_id long, n_shingles long, n_rare long, digest long, least long, signature long, parity array<long>, keys array<long>")
     sketches = materialize(sketches, "sketches")
 
     # Equal sets are one class, for which its smallest id stands.
     same = ["n_shingles", "digest", "least"]
     classes = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.select("doc_id", "n_shingles", "n_rare", F.explode("keys").alias("key")).repartition("key")
+    entries = firsts.select("doc_id", "n_shingles", "n_rare", "signature", "parity", F.explode("keys").alias("key")).repartition("key")
     # Of a list's documents: the smallest id, the one with the least text of its own, and two at random.
     heads = F.array_distinct(F.array(F.min("doc_id"), F.min_by("doc_id", "n_rare"), *(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in (1, 2))))
     lists = entries.groupBy("key").agg(F.count("*").alias("length"), heads.alias("heads")).filter("length > 1")
     lists = materialize(entries.join(lists, "key").drop("n_rare"), "sketch-lists")
-    short = lists.filter(F.col("length") <= SHORT_LIST).select("key", "doc_id", "n_shingles")
-    every_two = short.alias("x").join(short.alias("y"), F.expr(f"x.key = y.key and x.doc_id < y.doc_id and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
+    short = lists.filter(F.col("length") <= SHORT_LIST).drop("length", "heads")
+    every_two = short.alias("x").join(short.alias("y"), F.expr(f"x.key = y.key and x.doc_id < y.doc_id and {_may_link('x', 'y', percent)}"))
     with_heads = lists.filter(F.col("length") > SHORT_LIST).select("doc_id", F.explode("heads").alias("head")).filter("doc_id != head")
     pairs = every_two.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).unionByName(with_heads.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))).distinct()
 
-    # The overlap of two sketches tells whether whole sets are worth comparing.
-    a, b = (sketches.select(F.col("doc_id").alias(n), F.col("keys").alias(f"{n}_keys")) for n in ("a", "b"))
-    overlap = F.size(F.array_intersect("a_keys", "b_keys")) >= LEAST_OVERLAP * F.least(F.size("a_keys"), F.size("b_keys"))
-    likely = materialize(pairs.join(a, "a").join(b, "b").filter(overlap).select("a", "b").distinct(), "likely-pairs")
-    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.dropDuplicates(["doc_id"]) if sketches.count() > sketches.select("doc_id").distinct().count() else docs
-    sets = materialize(sets.join(compared, "doc_id", "left_semi").mapInArrow(lambda it: _packed_sets(it, shingle), "doc_id long, shingles binary"), "shingle-sets")
-    a, b = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("a", "b"))
-    links = likely.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(lambda it: _confirmed(it, percent), "a long, b long")
-    groups = connected(materialize(links, "links"))
+    sources = docs.dropDuplicates(["doc_id"]) if sketches.count() > sketches.select("doc_id").distinct().count() else docs
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        # The overlap of two sketches tells whether whole sets are worth comparing.
+        a, b = (sketches.select(F.col("doc_id").alias(n), F.struct("n_shingles", "signature", "parity", "keys").alias(f"{n}_is")) for n in ("a", "b"))
+        overlap = F.size(F.array_intersect("a_is.keys", "b_is.keys")) >= LEAST_OVERLAP * F.least(F.size("a_is.keys"), F.size("b_is.keys"))
+        likely = materialize(pairs.join(a, "a").join(b, "b").filter(_may_link("a_is", "b_is", percent)).filter(overlap).select("a", "b").distinct(), "likely-pairs")
+        compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = sources.join(compared, "doc_id", "left_semi").mapInArrow(lambda it: _packed_sets(it, shingle), "doc_id long, shingles binary")
+        sets = materialize(sets, "shingle-sets")
+        a, b = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("a", "b"))
+        links = likely.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(lambda it: _confirmed(it, percent), "a long, b long")
+        return materialize(links, "links")
+
+    links = confirmed(pairs)
+    groups = connected(links)
+    missed = materialize(_between_groups(lists.filter(F.col("length") > SHORT_LIST), groups, percent), "pairs-between-groups")
+    if not missed.isEmpty():
+        groups = connected(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(confirmed(missed)))
 
     members = sketches.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     found = members.join(groups.withColumnRenamed("id", "first"), "first", "left")
