@@ -198,3 +198,22 @@ def test_weighted_log_loss(spark):
 
     assert row.loss == pytest.approx((3 * sp(0.0) + sp(2.0)) / 2)
     assert row.unweighted_loss == pytest.approx((sp(0.0) + sp(2.0)) / 2)
+
+
+def test_temperature_has_no_lower_bound(spark):
+    z, y = [1e-8, 1e-8, 1e-8, 1e-8], [1, 1, 1, 0]
+    fit = training.fit_temperature(spark.createDataFrame(list(zip(y, z, strict=True)), "y int, z double"))
+    assert fit.temperature == pytest.approx(1e-8 / math.log(3), rel=1e-6)
+
+
+def test_window_checks_count_each_fault(spark):
+    t = dt(2024, 1, 2)
+    hours = [(e, t, h, 1.0, float("nan") if (e, h) == (2, -3) else 2.0) for e in (1, 2, 3) for h in range(-23, 1) if (e, h) != (3, -5)]
+    windows = spark.createDataFrame(hours, "encounter_id long, ref_ts timestamp, rel_hour int, a double, b double")
+    examples = spark.createDataFrame([(1, t, 0), (2, t, 1), (3, t, 2)], "encounter_id long, ref_ts timestamp, y int")
+
+    def bad(columns):
+        return {r.check: r.n_bad for r in training.validate_windows(windows, examples, columns).collect()}
+
+    assert bad(["a", "b"]) == {"steps": 1, "features": 0, "labels": 1, "classes": 0, "finite": 1}
+    assert bad(["a", "b", "missing"])["features"] == 3

@@ -208,3 +208,11 @@ def test_window_scoring_matches_kernel_and_reports_missing_features(spark):
     assert out["global"].logit is None and out["global"].error == "missing feature"
     scores = scoring.score_windows(win, cols, [pack, other]).collect()[0]
     assert scores.score is None and scores.n_failed == 1
+
+
+def test_large_models_are_scored_in_groups():
+    packs = [random_pack(i) for i in range(3)]
+    size = packs[0].n_values()
+    assert [len(g) for g in scoring.model_groups(packs, 2 * size)] == [2, 1]
+    assert [len(g) for g in scoring.model_groups(packs, 1)] == [1, 1, 1]
+    assert scoring.model_groups([]) == [[]]

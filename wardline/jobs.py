@@ -834,24 +834,9 @@ def validate_dataset(spark: SparkSession, data_dir: str, label: str = "global")
 
 
 def _validation(ex: "_Examples") -> DataFrame:
-    cols = ex.spec.columns
-    finite_all = F.lit(True)
-    for c in cols:
-        finite_all = finite_all & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
-    per_window = ex.windows.groupBy("encounter_id", "ref_ts").agg(
-        F.count(F.lit(1)).alias("n_steps"), F.min(finite_all.cast("int")).alias("finite")
-    ).withColumn("n_features", F.lit(len(cols)))
-    o = ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts"), "y")
-    j = o.join(per_window, ["encounter_id", "ref_ts"], "left")
-    agg = j.agg(
-        F.count_if(F.coalesce(F.col("n_steps"), F.lit(0)) != 24).alias("steps"),
-        F.count_if(F.col("n_features") != F.lit(len(ex.spec.columns))).alias("features"),
-        F.count_if(~F.col("y").isin(0, 1) | F.col("y").isNull()).alias("labels"),
-        (F.when((F.count_if(F.col("y") == 0) == 0) | (F.count_if(F.col("y") == 1) == 0), 1).otherwise(0)).cast("long").alias("classes"),
-        F.count_if(F.col("finite") == 0).alias("finite"),
-    )
-    items = [F.struct(F.lit(k).alias("check"), F.col(k).cast("long").alias("n_bad")) for k in ["steps", "features", "labels", "classes", "finite"]]
-    return agg.select(F.explode(F.array(*items)).alias("_c")).select("_c.check", "_c.n_bad", (F.col("_c.n_bad") == 0).alias("passed"))
+    from wardline.operators.training import validate_windows
+
+    return validate_windows(ex.windows, ex.outcomes.withColumnRenamed("anchor_ts", "ref_ts"), ex.spec.columns)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, label: str = "global", detail: bool = True) -> DataFrame:

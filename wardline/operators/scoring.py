@@ -9,6 +9,7 @@ every model in one vectorised NumPy pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from wardline.functions.lstm import scale as scale_np
 from wardline.operators.resample import WINDOW_KEYS, WINDOW_HOURS
 from wardline.session import ship_package
 
-MAX_MODEL_VALUES = 50_000_000
+VALUES_AT_ONCE = 50_000_000  # weights shipped with one scoring function
 MISSING_FEATURE = "missing feature"
 NON_FINITE_LOGIT = "non-finite logit"
 SCORE_COLUMNS = ["score"] + [f"sys_{s}" for s in SYSTEM_LABELS]
@@ -38,15 +39,22 @@ LOGIT_SCHEMA = T.StructType([
 
 
 def load_models(score_models: DataFrame, with_weights_only: bool = True) -> list[ModelPack]:
-    """Read the model table (a fixed lookup table) and check it is small enough to broadcast."""
+    """Read the model table (one row per label)."""
     ship_package(score_models.sparkSession)
     packs = [pack_from_row(r) for r in score_models.orderBy("label").collect()]
-    total = sum(p.n_values() for p in packs)
-    if total > MAX_MODEL_VALUES:
-        raise ValueError(f"model table holds {total} weights, above the broadcast limit {MAX_MODEL_VALUES}")
     return [p for p in packs if p.has_weights] if with_weights_only else packs
 
 
+def model_groups(models: list[ModelPack], limit: int = VALUES_AT_ONCE) -> list[list[ModelPack]]:
+    """The models in order, split where a group would exceed ``limit`` weights; a larger model has its own group."""
+    groups: list[list[ModelPack]] = [[]]
+    for m in models:
+        if groups[-1] and sum(g.n_values() for g in groups[-1]) + m.n_values() > limit:
+            groups.append([])
+        groups[-1].append(m)
+    return groups
+
+
 def window_matrix(windows: DataFrame, columns: list[str], carry: list[str] | None = None) -> DataFrame:
     """One row per window: its 24 hourly vectors flattened in time order (hour -23 first).
 
@@ -64,6 +72,11 @@ def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack
 
     ``carry`` names per-window columns copied to every output row.
     """
+    mats = window_matrix(windows, columns, carry)
+    return reduce(DataFrame.unionByName, [_matrix_logits(mats, columns, group, carry) for group in model_groups(models)])
+
+
+def _matrix_logits(mats: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None) -> DataFrame:
     n_cols = len(columns)
     index = {c: i for i, c in enumerate(columns)}
     plans = []
@@ -93,7 +106,6 @@ def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack
                 out["logit"] = out["logit"].astype("float64").where(out["error"].isna(), None)
                 yield out
 
-    mats = window_matrix(windows, columns, carry)
     kept = [c for c in (carry or []) if c in mats.columns]
     schema = T.StructType(list(LOGIT_SCHEMA.fields) + [mats.schema[c] for c in kept])
     return mats.mapInPandas(_with_carry(score, kept), schema)
@@ -115,6 +127,17 @@ def _with_carry(score, kept: list[str]):
 
 def sequence_logits(sequences: DataFrame, models: list[ModelPack]) -> DataFrame:
     """Logits for assembled, already scaled sequences (one row per window and label)."""
+    first, *others = model_groups(models)
+    if not others:
+        return _sequence_logits(sequences, first)
+    # Rows of unknown labels go with the first group, which reports them.
+    elsewhere = F.coalesce(F.col("label").isin([m.label for group in others for m in group]), F.lit(False))
+    parts = [_sequence_logits(sequences.where(~elsewhere), first)]
+    parts += [_sequence_logits(sequences.where(F.col("label").isin([m.label for m in group])), group) for group in others]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _sequence_logits(sequences: DataFrame, models: list[ModelPack]) -> DataFrame:
     by_label = {m.label: m for m in models}
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -20,8 +20,6 @@ SILENT_KINDS = ("static", "source_only", "derived")
 # Kinds whose rows are routed by an exact code match.
 ROUTED_KINDS = ("standard", "dialyse", "categorical_mapping", "fio2_corrected")
 KNOWN_KINDS = ROUTED_KINDS + ("regex_match", "column_value", "drip_medication") + SILENT_KINDS
-# The spec is read to the driver: every entry becomes columns of one plan.
-MAX_SPEC_ENTRIES = 1_000
 IMPUTATION_METHODS = (
     "interpolate_ffill_bfill",
     "interpolate_limit",
@@ -77,13 +75,10 @@ class FeatureSpec:
             feature_spec.where(F.col("spec_name") == name)
             .dropDuplicates(["spec_name", "position"])
             .orderBy("position")
-            .limit(MAX_SPEC_ENTRIES + 1)
             .collect()
         )
         if not rows:
             raise ValueError(f"no spec named {name!r}")
-        if len(rows) > MAX_SPEC_ENTRIES:
-            raise ValueError(f"spec {name!r} has more than {MAX_SPEC_ENTRIES} entries; each entry becomes plan columns")
         entries = [
             SpecEntry(
                 position=r["position"],

@@ -28,6 +28,7 @@ STORE_COLUMNS = ["source", "row_id", "encounter_id", "chart_ts", "entered_ts", "
 # Stored rows are spread over this many encounter buckets, so a batch reads
 # back only the buckets of the encounters it touched.
 STORE_BUCKETS = 256
+BEFORE_ROWS = -1  # batch id of the scores given before any row arrived
 
 
 def _bucket():
@@ -55,7 +56,9 @@ class Rescorer:
         buckets = [r["b"] for r in req.select(_bucket().alias("b")).distinct().collect()]
         if not buckets:
             return
-        stored = spark.read.parquet(self.store).where(F.col("bucket").isin(buckets)).select(*STORE_COLUMNS)
+        self.score(req, spark.read.parquet(self.store).where(F.col("bucket").isin(buckets)).select(*STORE_COLUMNS), batch_id)
+
+    def score(self, req: DataFrame, stored: DataFrame, batch_id: int) -> None:
         scored = score_requests_plan(self.tables, unique_requests(req), self.spec, self.models, obs=stored)
         out = scoring.round_scores(scored.withColumn("calc_time", F.col("ref_ts")))
         (out.select(*SWEEP_COLUMNS, "n_observed", "last_observed_ts").withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -64,7 +67,10 @@ class Rescorer:
 
 def start_rescore_stream(rows: DataFrame, tables: Tables, census: DataFrame, spec: FeatureSpec,
                          models: list[ModelPack], base: str, available_now: bool = True):
-    writer = rows.writeStream.foreachBatch(Rescorer(tables, census, spec, models, base)).option(
+    rescorer = Rescorer(tables, census, spec, models, base)
+    # Patients without any row yet are scored on the defaults; their first batch replaces that.
+    rescorer.score(census, rows.sparkSession.createDataFrame([], rows.select(*STORE_COLUMNS).schema), BEFORE_ROWS)
+    writer = rows.writeStream.foreachBatch(rescorer).option(
         "checkpointLocation", os.path.join(base, "checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
