@@ -1,6 +1,7 @@
 """Licence notices in documents, found by how well a licence text helps to compress them.
 
-A line is read as one run of words, however long it is.  Passages that hold most words of a template
+A document is read as one run of words, so that a notice is found wherever its
+line breaks and comment marks are.  Passages that hold most words of a template
 in its order are compressed on their own and with the template as a raw
 Zstandard dictionary.  Of overlapping passages the one that saves most stays.
 """
@@ -196,15 +197,16 @@ def find_notices(text: str) -> list[tuple[int, str, str, float, str, str, bool]]
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64(), pa.string(), pa.string(), pa.bool_()]
     for batch in batches:
-        rows = [(doc_id, number, *found[1:]) for doc_id, number, line in zip(*(c.to_pylist() for c in batch.columns), strict=True) for found in find_notices(line)]
+        rows = [(doc_id.as_py(), *found) for doc_id, text in zip(*batch.columns, strict=True) for found in find_notices(text.as_py())]
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=[c.split()[0] for c in _SCHEMA.split(", ")])
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices of all documents, one row each, also within long lines.
+    """Licence notices of all documents, one row each, also within long lines and over several lines.
 
-    ``line`` holds the notice's line, of long ones the part around the notice.  ``saved`` is the share of
+    ``line_number`` is the line on which the notice starts; ``line`` holds its
+    lines, of long ones the part around the notice.  ``saved`` is the share of
     bytes that the licence's text saves when the notice is compressed;
     ``missing`` and ``added`` are the words that differ from the standard
     wording.  At most a quarter of the words may differ, and none that tell
@@ -212,5 +214,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     mentioning = docs.filter(F.col("text").rlike(MENTIONS))
-    lines = mentioning.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", r"\R")).alias("line_number", "line"))
-    return lines.filter(F.col("line").rlike(MENTIONS)).mapInArrow(_scan, _SCHEMA)
+    return mentioning.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, _SCHEMA)
