@@ -1,12 +1,14 @@
 """Hourly aggregation, gap filling, the recurrent kernel and calibration."""
 
 import math
+import os
 from datetime import datetime as dt
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wardline import jobs
 from wardline.functions.lstm import ModelPack, forward
 from wardline.operators import impute, resample, scoring
 from wardline.spec import FeatureSpec, SpecEntry
@@ -216,3 +218,14 @@ def test_large_models_are_scored_in_groups():
     assert [len(g) for g in scoring.model_groups(packs, 2 * size)] == [2, 1]
     assert [len(g) for g in scoring.model_groups(packs, 1)] == [1, 1, 1]
     assert scoring.model_groups([]) == [[]]
+
+
+def test_backfill_covers_all_hours_of_the_stays(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    stays = spark.read.parquet(os.path.join(folder, "bed_stays.parquet")).where("bed_label IS NOT NULL AND bed_id <> 1")
+    until = stays.agg(F.greatest(F.max("in_ts"), F.max("out_ts"))).first()[0]
+    hours = F.explode(F.sequence(F.date_trunc("hour", "in_ts"), F.coalesce("out_ts", F.lit(until)), F.expr("INTERVAL 1 HOUR")))
+    occupied = stays.withColumn("calc_time", hours).where("calc_time >= in_ts AND (out_ts IS NULL OR calc_time < out_ts)")
+    want = {(r.encounter_id, r.calc_time) for r in occupied.select("encounter_id", "calc_time").collect()}
+    got = [(r.encounter_id, r.calc_time) for r in jobs.score_backfill(spark, folder).select("encounter_id", "calc_time").collect()]
+    assert len(got) == len(want) and set(got) == want

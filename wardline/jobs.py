@@ -9,6 +9,7 @@ Default parameters come from the data itself:
 * the reference time ``t`` is the latest ward-sweep request in
   ``score_requests``;
 * the units are every unit with a stay;
+* the hours of a period are all hours of the stays;
 * sweeps over several times use every sweep request time.
 """
 
@@ -53,6 +54,14 @@ def reference_time(tables: Tables) -> datetime:
     return row["t"]
 
 
+def stay_hours(tables: Tables) -> tuple[datetime, datetime]:
+    """The whole hours [start, end) from the first admission to the last admission, discharge or 't'."""
+    t = reference_time(tables)
+    row = tables.bed_stays.agg(F.min("in_ts").alias("first"), F.greatest(F.max("in_ts"), F.max("out_ts"), F.lit(t)).alias("last")).first()
+    start, last = (x.replace(minute=0, second=0, microsecond=0) for x in (row["first"] or t, row["last"]))
+    return start, last + timedelta(hours=1)
+
+
 def unit_table(tables: Tables, units=None) -> DataFrame:
     u = tables.bed_stays.select("unit_id").distinct()
     if units is not None:
@@ -537,12 +546,11 @@ def point_in_time_score(spark: SparkSession, data_dir: str, spec_name: str = "sh
 
 
 def score_backfill(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped") -> DataFrame:
-    """Every unit at every whole hour of [start, end); by default the 24 hours before t."""
+    """Every unit at every whole hour of [start, end); by default all hours of the stays."""
     tb = _tables(spark, data_dir)
     if start is None or end is None:
-        t = reference_time(tb)
-        end = t.replace(minute=0, second=0, microsecond=0)
-        start = end - timedelta(hours=24)
+        first, last = stay_hours(tb)
+        start, end = start or first, end or last
     rows = sweeps_plan.backfill(tb, start, end, _spec(tb, spec_name), _models(tb))
     path = os.path.join(run_dir(spark, "score_backfill"), "scores")
     (rows.withColumn("calc_date", F.to_date("calc_time"))
@@ -927,11 +935,12 @@ def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", s
 # ---------------------------------------------------------------- operational views
 
 def unit_occupancy_hourly(spark: SparkSession, data_dir: str, start=None, end=None, units=None) -> DataFrame:
-    """Occupied beds, admissions and discharges per unit and hour; by default the 24 hours before t."""
+    """Occupied beds, admissions and discharges per unit and hour; by default all hours of the stays."""
     tb = _tables(spark, data_dir)
     if start is None or end is None:
-        end = reference_time(tb).replace(minute=0, second=0, microsecond=0)
-        start = end - timedelta(hours=24)
+        first, last = stay_hours(tb)
+        # One hour more: each hour counts the discharges of the hour before.
+        start, end = start or first, end or last + timedelta(hours=1)
     return analytics.unit_occupancy_hourly(tb.bed_stays, start, end, units)
 
 

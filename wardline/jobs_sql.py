@@ -367,9 +367,9 @@ SELECT w.*, r.bed_label, r.in_ts, (epoch_us(w.ts) - epoch_us(r.in_ts)) / 3600000
 FROM w JOIN req r USING (encounter_id) LEFT JOIN demo d USING (encounter_id)""")
 
 ORACLE_SQL["unit_occupancy_hourly"] = _with(T) + """
-, b AS (SELECT date_trunc('hour', p.t) AS e FROM p)
+, b AS (SELECT date_trunc('hour', min(in_ts)) AS s, date_trunc('hour', greatest(max(in_ts), max(out_ts), max(p.t))) AS e FROM bed_stays, p)
 , hours AS (SELECT u.unit_id, h.hour_ts FROM (SELECT DISTINCT unit_id FROM bed_stays) u,
-            (SELECT unnest(generate_series(b.e - INTERVAL 24 HOUR, b.e - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts FROM b) h)
+            (SELECT unnest(generate_series(b.s, b.e + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts FROM b) h)
 , real AS (SELECT * FROM bed_stays WHERE bed_label IS NOT NULL AND bed_id <> 1)
 SELECT h.unit_id, h.hour_ts,
   (SELECT count(*) FROM real s WHERE s.unit_id = h.unit_id AND s.in_ts <= h.hour_ts AND (s.out_ts IS NULL OR s.out_ts > h.hour_ts)) AS occupied,
