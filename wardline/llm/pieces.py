@@ -108,16 +108,16 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, digests: bool) ->
             encoded = codec.processor.encode(texts, add_bos=True, add_eos=True, num_threads=1)
             names = ["doc_id", "n_tokens"]
             columns = [batch.column(0).slice(lo, hi - lo), pa.array(map(len, encoded), pa.int64())]
+            arrays = [np.array(x, np.int32) for x in encoded]
+            ends = [codec.piece_ends(t.encode(), x).astype(np.int32) for t, x in zip(texts, arrays, strict=True)]
             if digests:
                 decoded = codec.processor.decode(encoded, num_threads=1)
-                names += ["ids_sha256", "decoded_sha256"]
-                columns.append(pa.array(hashlib.sha256(np.array(x, "<u4").tobytes()).hexdigest() for x in encoded))
+                names += ["ids_sha256", "ends_sha256", "decoded_sha256"]
+                columns += [pa.array((hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in lists), pa.string()) for lists in (arrays, ends)]
                 columns.append(pa.array(hashlib.sha256(x.encode()).hexdigest() for x in decoded))
             else:
                 names += ["ids", "ends"]
-                arrays = [np.array(x, np.int32) for x in encoded]
-                columns.append(pa.array(arrays, pa.list_(pa.int32())))
-                columns.append(pa.array([codec.piece_ends(t.encode(), x).astype(np.int32) for t, x in zip(texts, arrays, strict=True)], pa.list_(pa.int32())))
+                columns += [pa.array(lists, pa.list_(pa.int32())) for lists in (arrays, ends)]
             yield pa.record_batch(columns, names=names)
 
 
@@ -126,15 +126,15 @@ def encode_documents(docs: DataFrame, model_file: str, digests: bool = False) ->
 
     Returns ``doc_id``, ``n_tokens``, and per token ``ids`` and ``ends``: the
     source byte (UTF-8) at which each piece ends; a piece starts where the one
-    before it ends.  With ``digests``, instead of the lists, the SHA-256 of the
-    ids (little-endian, 32 bits each) and of the text decoded from them.  A null
+    before it ends.  With ``digests``, instead of the lists, the SHA-256 of
+    each (little-endian, 32 bits a number) and of the text decoded from the ids.  A null
     text is encoded as an empty one.  The model file is read by the driver and
     travels with the job.
     """
     ship_package(docs.sparkSession)
     with open(model_file, "rb") as f:
         model = f.read()
-    schema = "doc_id long, n_tokens long, " + ("ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>, ends array<int>")
+    schema = "doc_id long, n_tokens long, " + ("ids_sha256 string, ends_sha256 string, decoded_sha256 string" if digests else "ids array<int>, ends array<int>")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda it: _encoded(it, model, digests), schema)
 
 
