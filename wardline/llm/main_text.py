@@ -122,10 +122,9 @@ def features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     for row, (path, text, linked) in zip(out, blocks, strict=True):
         row[:PATH_SIZE] = _path_vector(path)
         words = text.split(" ")
-        # Different words of both ends, where headings, calls and signatures show; the length speaks for the rest.
-        for word in {w.lower() for w in words[:12] + words[-4:]}:
-            at, sign = _place(word, WORD_SIZE)
-            row[PATH_SIZE + at] += 0.1 * sign
+        # All different words; those of long blocks weigh less each, so that a block's words weigh about as much as those of a short one.
+        places, signs = zip(*[_place(w, WORD_SIZE) for w in set(text.lower().split(" "))])
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(places, signs, WORD_SIZE) * (0.4 / max(4, len(places) ** 0.5))
         row[-4:] = np.log1p(len(words)) / 4, linked / len(text), text[-1] in ".!?", 1
     return out
 
