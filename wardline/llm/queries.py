@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import archives, leaks, licenses, neardup, perplexity, pieces, piecewise, repeats, url_rules
+from wardline.llm import archives, leaks, licenses, neardup, perplexity, pieces, piecewise, repeats, text_rules, token_links, url_rules, whitening
 from wardline.llm import main_text as main_text_labeller
 
 # (host, path, verdict)
@@ -72,3 +72,22 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find benchmark items in all documents."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the byte-level and the piece tokens of all documents and rate their links."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_links.align_tokens(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return token_links.rate_links(aligned)
+
+
+def ruled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by the quality rules."""
+    return text_rules.judge_texts(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings in steps of 1/64; those with a missing or non-finite entry are left out."""
+    rows = _table(spark, data_dir, "embeddings").filter("forall(embedding, c -> c IS NOT NULL AND NOT isnan(c) AND abs(c) < float('inf'))")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    return whitening.whiten(rows.select("vec_id", steps.alias("x")))
