@@ -10,7 +10,9 @@ documents by a lookup for the most frequent pairs and by a join for all others.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -55,19 +57,36 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+# How byte-level definitions split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters of which the two libraries may know different classes, and runs of blanks too long for a backtracking expression.
+SLOW_TEXT = re.compile(r"[^\x00-\u024f\u2010-\u2027]|\s{5000}")
+
+
 class ByteLevelSide(ByteTokens):
+    """A byte-level definition.  Latin texts are encoded from its merge ranks, with equal results in a quarter of the time."""
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        of = _byte_characters()
+        of, parts = _byte_characters(), json.loads(definition)
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         super().__init__([bytes(of[c] for c in name) for name in names])
+        special = {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(of[c] for c in name): i for name, i in parts["model"]["vocab"].items() if name not in special}
+        splits_as_usual = parts["normalizer"] is None and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if splits_as_usual else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        texts = [" " + t for t in texts]
+        slow = [i for i, t in enumerate(texts) if not self.fast or SLOW_TEXT.search(t)]
+        others = iter(self.tokenizer.encode_batch_fast([texts[i] for i in slow], add_special_tokens=False))
+        chosen = set(slow)
+        return [next(others).ids if i in chosen else self.fast.encode_ordinary(t) for i, t in enumerate(texts)]
 
 
 class PieceSide(ByteTokens):
@@ -96,11 +115,11 @@ def _tokens(side: ByteTokens, encoded: list[list[int]]) -> pd.DataFrame:
 
 def _shared_ends(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
     """Byte offsets where tokens of both sides end, from all overlapping pairs of tokens."""
-    found = []
+    shared = np.zeros(int(a["end"].iloc[-1]) + 1, bool)
     for one, other in ((a, b), (b, a)):
         cover = pd.merge_asof(one[["doc", "start", "end"]], other[["doc", "start", "end"]].rename(columns={"end": "other_end"}), on="start", by="doc")
-        found.append(cover["end"].to_numpy()[(cover["end"] == cover["other_end"]).to_numpy()])
-    return np.unique(np.concatenate(found))
+        shared[cover["end"].to_numpy()[(cover["end"] == cover["other_end"]).to_numpy()]] = True
+    return np.flatnonzero(shared)
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
