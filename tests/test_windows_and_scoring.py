@@ -81,11 +81,11 @@ def test_hourly_median_of_medians_and_zero_sums(spark):
         SpecEntry(3, "F", ("f",), "assessments", "standard", codes=("c",), agg_method="first"),
     ])
     adm = dt(2025, 3, 1, 10)
-    vals = [("x", dt(2025, 3, 1, 10), 2.0), ("x", dt(2025, 3, 1, 10, 30), 10.0), ("f", dt(2025, 3, 1, 10, 40), 7.0),
-            ("f", dt(2025, 3, 1, 10, 20), 5.0)]
-    df = spark.createDataFrame([(1, dt(2025, 3, 2), adm, c, ts, v) for c, ts, v in vals],
-                               "encounter_id long, ref_ts timestamp, in_ts timestamp, column_name string, ts timestamp, value double")
-    row = resample.hourly_buckets(df, sp).collect()[0]
+    vals = [(dt(2025, 3, 1, 10), 2.0, None), (dt(2025, 3, 1, 10, 30), 10.0, None), (dt(2025, 3, 1, 10, 40), None, 7.0),
+            (dt(2025, 3, 1, 10, 20), None, 5.0)]
+    df = spark.createDataFrame([(1, adm, ts, True, x, f) for ts, x, f in vals],
+                               "encounter_id long, in_ts timestamp, chart_ts timestamp, observed boolean, x double, f double")
+    row = resample.zero_sums(resample.hourly_buckets(df, sp, ["encounter_id", "in_ts"]), sp).collect()[0]
     assert (row.x, row.s, row.f) == (6.0, 0.0, 5.0)
 
 

@@ -17,6 +17,8 @@ column); ``to_long`` gives the ``(column_name, ts, value)`` form.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,13 +62,16 @@ def dialysis_columns(entry: SpecEntry) -> tuple[str, str, str]:
     return cols[0], cols[1], cols[2]
 
 
-class _Plan:
-    """Aggregates of the single pass, and the expressions applied after it."""
+class TimestampPlan:
+    """Aggregates of the single pass, and the expressions applied after it.
+
+    An expression may be a function of the keys within which it looks across
+    the rows of one clock hour.
+    """
 
     def __init__(self):
         self.aggs: list[Column] = []
-        self.post: list[tuple[str, Column]] = []
-        self.hour_flags: list[str] = []
+        self.post: list[tuple[str, Column | Callable[[list[str]], Column]]] = []
         self._n = 0
 
     def agg(self, expr: Column) -> str:
@@ -76,7 +81,7 @@ class _Plan:
         return name
 
 
-def _standard(p: _Plan, e: SpecEntry) -> None:
+def _standard(p: TimestampPlan, e: SpecEntry) -> None:
     col = e.out_columns[0]
     v = F.col("value_number")
     routed = (F.col("source") == e.source_table) & is_listed(F.col("code"), e.codes) & v.isNotNull()
@@ -85,14 +90,17 @@ def _standard(p: _Plan, e: SpecEntry) -> None:
     if "INV" in e.code_tiers:
         kept_med = p.agg(F.median(F.when(routed & (tier.isNull() | (tier != "NON_INV")), v)))
         has_inv = p.agg(F.max(F.when(routed & (tier == "INV"), F.lit(1)).otherwise(F.lit(0))))
-        p.hour_flags.append(has_inv)
-        hour_inv = F.max(F.col(has_inv)).over(Window.partitionBy("encounter_id", "clock_hour", "ref_ts", "in_ts"))
-        p.post.append((col, F.when(hour_inv == 1, F.col(kept_med)).otherwise(F.col(all_med))))
+
+        def preferred(keys: list[str]) -> Column:
+            hour_inv = F.max(F.col(has_inv)).over(Window.partitionBy(*keys))
+            return F.when(hour_inv == 1, F.col(kept_med)).otherwise(F.col(all_med))
+
+        p.post.append((col, preferred))
     else:
         p.post.append((col, F.col(all_med)))
 
 
-def _text_flag(p: _Plan, e: SpecEntry) -> None:
+def _text_flag(p: TimestampPlan, e: SpecEntry) -> None:
     cand = (
         (F.col("source") == "assessments")
         & F.col("value_string").isNotNull()
@@ -110,7 +118,7 @@ def _text_flag(p: _Plan, e: SpecEntry) -> None:
     p.post.append((e.out_columns[0], F.when(F.col(n) > 0, flag)))
 
 
-def _one_hot(p: _Plan, e: SpecEntry) -> None:
+def _one_hot(p: TimestampPlan, e: SpecEntry) -> None:
     is_cat = (F.col("source") == "assessments") & is_listed(F.col("dict_prop"), e.codes)
     last = p.agg(F.max_by(F.when(is_cat, F.col("dict_prop")), F.when(is_cat, F.col("row_id"))))
     n = p.agg(F.count_if(is_cat))
@@ -120,7 +128,7 @@ def _one_hot(p: _Plan, e: SpecEntry) -> None:
         p.post.append((c, F.when(F.col(n) > 0, F.when(state.eqNullSafe(F.lit(c)), 1).otherwise(0))))
 
 
-def _dialysis(p: _Plan, e: SpecEntry) -> None:
+def _dialysis(p: TimestampPlan, e: SpecEntry) -> None:
     rows = (F.col("source") == "assessments") & is_listed(F.col("dict_prop"), e.codes) & (F.col("value_number") > 0)
     tier = _tier_of(e, F.col("dict_prop"))
     n = p.agg(F.count_if(rows))
@@ -133,7 +141,7 @@ def _dialysis(p: _Plan, e: SpecEntry) -> None:
     p.post.append((cv_col, F.when(some, F.when(F.col(cv) & ~F.col(hdi), 1).otherwise(0))))
 
 
-def _fio2(p: _Plan, e: SpecEntry) -> None:
+def _fio2(p: TimestampPlan, e: SpecEntry) -> None:
     rows = (F.col("source") == "assessments") & F.col("value_number").isNotNull() & is_listed(F.col("attr_prop"), e.codes)
     tier = _tier_of(e, F.col("attr_prop"))
     direct = p.agg(F.median(F.when(rows & (tier == "direct"), F.col("value_number"))))
@@ -142,7 +150,7 @@ def _fio2(p: _Plan, e: SpecEntry) -> None:
     p.post.append((e.out_columns[0], value))
 
 
-def _infusion(p: _Plan, e: SpecEntry, drug_ids: list[int] | str) -> None:
+def _infusion(p: TimestampPlan, e: SpecEntry, drug_ids: list[int] | str) -> None:
     """``drug_ids`` is the inlined id list, or the name of a row flag set by ``_flag_drug_rows``."""
     is_drug = F.col(drug_ids) if isinstance(drug_ids, str) else is_listed(F.col("intervention_id"), drug_ids)
     rows = (
@@ -176,18 +184,13 @@ def _flag_drug_rows(rows: DataFrame, code_dictionary: DataFrame, labels, flag: s
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame) -> DataFrame:
-    """Wide per-timestamp values of every observation-based spec column for every request.
+def timestamp_aggregates(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, TimestampPlan]:
+    """One row per (encounter, clock hour, chart time), whatever the reference times, and how to read values from it.
 
-    ``rows`` come from ``observations.relevant_rows``.  The aggregates are
-    taken once per (encounter, chart time), which does not depend on the
-    reference time; the per-timestamp rows are then matched to each request
-    (chart time at or before ref_ts).  Only the invasive-source preference
-    looks across a clock hour, so it is applied after that match: a reading
-    after ref_ts never removes one before it.
+    ``rows`` come from ``observations.relevant_rows``.
     """
     spec.validate_sources()
-    p = _Plan()
+    p = TimestampPlan()
     for e in spec.active:
         kind = e.effective_kind
         if kind == "standard":
@@ -207,19 +210,39 @@ def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec
                 rows = _flag_drug_rows(rows, code_dictionary, e.codes, flag)
                 ids = flag
             _infusion(p, e, ids)
-    if not p.post:
-        return rows.join(requests.select("encounter_id", "ref_ts", "in_ts"), "encounter_id").select(*TS_KEYS).where(F.lit(False))
-    agg = decode_both(rows, code_dictionary).groupBy(*ROW_KEYS).agg(*p.aggs)
-    req = requests.select("encounter_id", "ref_ts", "in_ts")
-    matched = agg.join(req, "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
-    wide = matched.select(*TS_KEYS, *[expr.cast("double").alias(col) for col, expr in p.post])
-    cols = [col for col, _ in p.post]
+    if not p.aggs:
+        return rows.select(*ROW_KEYS).where(F.lit(False)), p
+    return decode_both(rows, code_dictionary).groupBy(*ROW_KEYS).agg(*p.aggs), p
+
+
+def timestamp_values(aggregates: DataFrame, plan: TimestampPlan, keys: list[str]) -> DataFrame:
+    """Wide values per timestamp; rows without any value are dropped.
+
+    ``keys`` end with chart_ts; the others bound what the preference for
+    invasive readings sees, so a row after a reference time must be left out before.
+    """
+    scope = [k for k in keys if k != "chart_ts"]
+    wide = aggregates.select(*keys, *[(e(scope) if callable(e) else e).cast("double").alias(c) for c, e in plan.post])
     present = F.lit(False)
-    for c in cols:
+    for c, _ in plan.post:
         present = present | F.col(c).isNotNull()
     return wide.where(present)
 
 
+def per_timestamp(rows: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, requests: DataFrame) -> DataFrame:
+    """Wide per-timestamp values of every observation-based spec column for every request.
+
+    The aggregates are taken once per (encounter, chart time); the
+    per-timestamp rows are then matched to each request (chart time at or
+    before ref_ts).  Only the invasive-source preference looks across a clock
+    hour, so it is applied after that match: a reading after ref_ts never
+    removes one before it.
+    """
+    aggregates, plan = timestamp_aggregates(rows, code_dictionary, spec)
+    matched = aggregates.join(requests.select("encounter_id", "ref_ts", "in_ts"), "encounter_id").where(F.col("chart_ts") <= F.col("ref_ts"))
+    return timestamp_values(matched, plan, TS_KEYS)
+
+
 def to_long(wide: DataFrame, columns: list[str]) -> DataFrame:
     """(encounter_id, ref_ts, in_ts, column_name, ts, value) for every non-NULL value."""
     cols = [c for c in columns if c in wide.columns]

@@ -24,46 +24,32 @@ def hours_since_admission(values: DataFrame) -> DataFrame:
     return values.withColumn("hour", hours_between_floor(F.col("ts"), F.col("in_ts")))
 
 
-def _hour_agg(spec: FeatureSpec):
-    """One conditional aggregate per window column, chosen by the column's agg_method."""
-    entry_of = spec.column_entry()
-    aggs = []
-    for c in spec.columns:
-        method = (entry_of[c].agg_method or "median").lower()
-        v = F.when(F.col("column_name") == c, F.col("value"))
-        if method == "max":
-            a = F.max(v)
-        elif method == "sum":
-            a = F.coalesce(F.sum(v), F.lit(0.0))
-        elif method == "first":
-            a = F.min_by(v, F.when((F.col("column_name") == c) & F.col("value").isNotNull(), F.col("ts")))
-        else:
-            a = F.median(v)
-        aggs.append(a.cast("double").alias(c))
-    return aggs
-
-
 def static_columns(spec: FeatureSpec) -> list[str]:
     return [c for e in spec.active if e.effective_kind == "column_value" for c in e.out_columns]
 
 
-def hourly_buckets(values: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Aggregate per (encounter, ref_ts, absolute hour) into one wide row.
+def hourly_buckets(points: DataFrame, spec: FeatureSpec, keys: list[str]) -> DataFrame:
+    """One row per key and whole hour since in_ts, each column combined by its agg_method.
 
-    The per-timestamp rows are hash-partitioned on (encounter, ref_ts) here,
-    once; the anchoring, gridding, imputation and window assembly that follow
-    all run inside these partitions.  A window only holds hours of one stay,
-    so the partitions stay small even for a very busy encounter.
+    ``points`` are wide values per timestamp with ``in_ts`` among the keys;
+    ``observed`` is false for points that are no observation (the age).  A sum without a value stays NULL here.
     """
-    static = static_columns(spec)
-    v = hours_since_admission(values).repartition(*REQ_KEYS)
-    non_static = ~F.col("column_name").isin(static) if static else F.lit(True)
-    meta = [
-        F.count_distinct(F.when(non_static, F.col("ts"))).alias("_n_obs"),
-        F.max(F.when(non_static, F.col("ts"))).alias("_last_obs"),
-        F.max("ts").alias("_last_ts"),
-    ]
-    return v.groupBy(*REQ_KEYS, "in_ts", "hour").agg(*_hour_agg(spec), *meta)
+    aggs = []
+    for c, e in ((c, spec.column_entry()[c]) for c in spec.columns):
+        v = F.col(c) if c in points.columns else F.lit(None).cast("double")
+        method = (e.agg_method or "median").lower()
+        combined = {"max": F.max, "sum": F.sum, "first": lambda x: F.min_by(x, F.when(x.isNotNull(), F.col("chart_ts")))}.get(method, F.median)(v)
+        aggs.append(combined.cast("double").alias(c))
+    seen = F.when(F.col("observed"), F.col("chart_ts"))
+    hour = hours_between_floor(F.col("chart_ts"), F.col("in_ts"))
+    return points.withColumn("hour", hour).groupBy(*keys, "hour").agg(
+        *aggs, F.count(seen).alias("_n_obs"), F.max(seen).alias("_last_obs"), F.max("chart_ts").alias("_last_ts")
+    )
+
+
+def zero_sums(hourly: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Sums of hours that hold only other columns become 0."""
+    return hourly.fillna(0.0, [c for c, e in spec.column_entry().items() if e.sums])
 
 
 def anchor_hours(hourly: DataFrame, offsets=(0,)) -> DataFrame:

@@ -72,7 +72,11 @@ def window_logits(windows: DataFrame, columns: list[str], models: list[ModelPack
 
     ``carry`` names per-window columns copied to every output row.
     """
-    mats = window_matrix(windows, columns, carry)
+    return matrix_logits(window_matrix(windows, columns, carry), columns, models, carry)
+
+
+def matrix_logits(mats: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None = None) -> DataFrame:
+    """``window_logits`` for windows that already stand in one row each."""
     return reduce(DataFrame.unionByName, [_matrix_logits(mats, columns, group, carry) for group in model_groups(models)])
 
 
@@ -202,7 +206,12 @@ def score_by_group(calibrated: DataFrame, carry: list[str] | None = None) -> Dat
 
 def score_windows(windows: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None = None) -> DataFrame:
     """Windows -> one row per window with score, the eight subscores, n_failed and the carried columns."""
-    return score_by_group(calibrate(window_logits(windows, columns, models, carry), models), carry)
+    return score_matrices(window_matrix(windows, columns, carry), columns, models, carry)
+
+
+def score_matrices(mats: DataFrame, columns: list[str], models: list[ModelPack], carry: list[str] | None = None) -> DataFrame:
+    """``score_windows`` for windows that already stand in one row each."""
+    return score_by_group(calibrate(matrix_logits(mats, columns, models, carry), models), carry)
 
 
 def round_scores(df: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def score_requests_plan(
     """
     req = materialize(unique_requests(requests), "requests")
     build = build_windows(tables, req, spec, offsets, obs=obs)
-    scored = scoring.score_windows(build.windows, spec.columns, models, carry=FACT_COLUMNS)
+    scored = scoring.score_matrices(build.matrices, spec.columns, models, carry=FACT_COLUMNS)
     return req.join(scored, ["encounter_id", "ref_ts"])
 
 

@@ -1,34 +1,59 @@
 """The 24-hour, gap-free feature window of every scoring request.
 
-requests (encounter, ref_ts, stay in_ts) -> observations cut off at ref_ts
--> per-timestamp features -> hourly buckets -> anchored hours per offset ->
-grid -> imputation -> last 24 hours -> absence flag.
+requests (encounter, ref_ts, stay in_ts) -> observations up to the last
+reference time -> aggregates per timestamp, written once -> hourly history of
+each stay, and the open hours of each request -> last 24 hours without gaps.
 
-Shuffles: one on (encounter, ref_ts, clock hour) for the raw rows, one on
-(encounter, ref_ts) for the per-timestamp rows; everything after runs inside
-those partitions.
+No request reads its patient's whole history; only ``WindowBuild.anchored`` and
+``grid``, whose rows are that history, do.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardline.operators import cohort, extract, impute, observations, resample
-from wardline.operators.extract import dialysis_columns
+from wardline.operators import cohort, extract, history, observations, resample
+from wardline.session import materialize
 from wardline.sources.tables import Tables
 from wardline.spec import FeatureSpec
 
 
-@dataclass
 class WindowBuild:
-    values: DataFrame      # per-timestamp feature values
-    anchored: DataFrame    # hourly rows per window before gridding
-    grid: DataFrame        # grid before imputation
-    windows: DataFrame     # final 24-hour windows, request facts on every row
-    facts: DataFrame       # one row per window: n_observed, last timestamps, in_ts (inspection only)
+    """Windows of ``requests`` at each offset, in several forms; each is only built when asked for."""
+
+    def __init__(self, hours: DataFrame, own: DataFrame, requests: DataFrame, spec: FeatureSpec, offsets: Sequence[int], full_grid: bool):
+        self._hours, self._own, self._requests = hours, own, requests
+        self._spec, self._offsets, self._full_grid = spec, offsets, full_grid
+
+    @cached_property
+    def matrices(self) -> DataFrame:
+        """One row per window, its hours flattened as ``x``."""
+        return history.window_matrices(self._hours, self._own, self._requests, self._spec, self._offsets)
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        """24 rows per window, request facts on every row."""
+        return history.matrix_rows(self.matrices, self._spec.columns)
+
+    @cached_property
+    def anchored(self) -> DataFrame:
+        """Every measured hour of each window's history."""
+        hourly = history.whole_history(self._hours, self._own, self._requests)
+        return resample.anchor_hours(resample.zero_sums(hourly, self._spec), self._offsets)
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        """Every hour of each window's history, before imputation."""
+        return resample.densify_grid(self.anchored, self._spec, compact=not self._full_grid)
+
+
+def _observations(tables: Tables, requests: DataFrame, obs: DataFrame | None) -> DataFrame:
+    if obs is None:
+        obs = observations.canonical_observations(tables.assessments, tables.lab_results, tables.medications)
+    return observations.relevant_rows(obs, requests)
 
 
 def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec, obs: DataFrame | None = None) -> DataFrame:
@@ -37,32 +62,20 @@ def feature_values(tables: Tables, requests: DataFrame, spec: FeatureSpec, obs:
     ``obs`` replaces the three source tables with canonical rows (for
     example the rows a stream has stored so far).
     """
-    if obs is None:
-        obs = observations.canonical_observations(tables.assessments, tables.lab_results, tables.medications)
-    rows = observations.relevant_rows(obs, requests)
     demo = cohort.attach_demographics(tables.bed_stays, tables.encounters)
-    return extract.extract_all(rows, tables.code_dictionary, spec, requests, demo)
+    return extract.extract_all(_observations(tables, requests, obs), tables.code_dictionary, spec, requests, demo)
 
 
 def build_windows(
-    tables: Tables, requests: DataFrame, spec: FeatureSpec, offsets=(0,), full_grid: bool = False,
+    tables: Tables, requests: DataFrame, spec: FeatureSpec, offsets: Sequence[int] = (0,), full_grid: bool = False,
     obs: DataFrame | None = None,
 ) -> WindowBuild:
     """Feature windows for ``requests`` (encounter_id, ref_ts, in_ts) at each offset."""
-    values = feature_values(tables, requests, spec, obs)
-    hourly = resample.hourly_buckets(values, spec)
-    anchored = resample.anchor_hours(hourly, offsets)
-    facts = resample.window_facts(anchored)
-    grid = resample.densify_grid(anchored, spec, compact=not full_grid)
-    imputed = impute.impute(grid, spec, fill_defaults=True)
-    last24 = resample.trailing_window(imputed)
-    dial = spec.entry_for_kind("dialyse")
-    if dial is not None:
-        absent, hdi, cv = dialysis_columns(dial)
-        last24 = resample.derive_absence_flag(last24, absent, hdi, cv)
-    cols = spec.columns
-    windows = last24.select(*resample.WINDOW_KEYS, "rel_hour", *cols, *resample.FACT_COLUMNS)
-    return WindowBuild(values=values, anchored=anchored, grid=grid, windows=windows, facts=facts)
+    aggregates, plan = extract.timestamp_aggregates(_observations(tables, requests, obs), tables.code_dictionary, spec)
+    timestamps = materialize(aggregates, "timestamps")
+    demo = cohort.attach_demographics(tables.bed_stays, tables.encounters)
+    rest = (plan, requests, demo, spec)
+    return WindowBuild(history.stay_hours(timestamps, *rest), history.request_hours(timestamps, *rest), requests, spec, offsets, full_grid)
 
 
 def sweep_requests(tables: Tables, sweeps: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ class SpecEntry:
     def default(self) -> float:
         return 0.0 if self.default_value is None else float(self.default_value)
 
+    @property
+    def sums(self) -> bool:
+        """Whether an hour without a value of this entry, but with others, counts as zero."""
+        return (self.agg_method or "").lower() == "sum"
+
     def tier_of(self, i: int) -> str | None:
         return self.code_tiers[i] if i < len(self.code_tiers) else None
 
