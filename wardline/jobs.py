@@ -15,6 +15,7 @@ Default parameters come from the data itself:
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timedelta
 
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from wardline.operators import analytics, cohort, extract, impute, observations, registry, resample, scoring
 from wardline.plans import sweep as sweeps_plan
 from wardline.plans.windows import build_windows, feature_values
-from wardline.session import ensure_utc, run_dir
+from wardline.session import ensure_utc, run_dir, work_dir
 from wardline.sources.score_csv import read_score_csv
+from wardline.sources.score_store import HISTORY, REGISTRY, ScoreStore
 from wardline.sources.tables import SUBSCORE_COLUMNS, Tables
 from wardline.spec import FeatureSpec
 
@@ -448,24 +450,36 @@ def score_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring jobs
 
-def _last_write_seq(score_log: DataFrame) -> int:
-    """The highest write sequence number in the log (0 for an empty log)."""
-    return int(score_log.agg(F.coalesce(F.max("write_seq"), F.lit(0))).first()[0])
+def score_store(spark: SparkSession, data_dir: str, store: str | None = None) -> ScoreStore:
+    """The lasting score store of a data folder: ``store``, or one under the shared work folder that all runs find again."""
+    name = hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16]
+    return ScoreStore(spark, store or os.path.join(work_dir(spark), "score-store", name))
 
 
-def _append_registry(spark, tb: Tables, new_rows: DataFrame, now: datetime, name: str) -> str:
-    """Append new score rows to the log, merge (last write wins), expire, and write the registry."""
-    log = registry.score_record(tb.score_log)
-    top = _last_write_seq(tb.score_log)
-    fresh = new_rows.select(*REGISTRY_OUT).withColumn("write_seq", F.lit(top + 1).cast("long") + F.monotonically_increasing_id())
-    merged = registry.upsert_scores(registry.expire_scores(log.unionByName(fresh.select(*log.columns)), now))
-    path = os.path.join(run_dir(spark, name), "registry")
-    registry.write_registry(merged, path)
-    return path
+def current_registry(spark: SparkSession, data_dir: str, now=None, store: str | None = None) -> DataFrame:
+    """The registry as of the log of past runs and all scores stored since; a stored score replaces a logged one."""
+    tb = _tables(spark, data_dir)
+    stored = score_store(spark, data_dir, store).registry()
+    logged = _registry(tb, now or reference_time(tb)).select(stored.columns)
+    return logged.join(stored, ["bed_label", "calc_time"], "left_anti").select(stored.columns).unionByName(stored)
+
 
+def serve_requests(spark: SparkSession, data_dir: str, store: str | None = None, spec_name: str = "shipped") -> DataFrame:
+    """Serve all score requests in their order and return the registry and bed histories that they leave.
 
-def ward_sweep(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
-    """Score every occupied bed of every unit at t; append to the registry; write an audit."""
+    Without ``store``, both start empty in a new folder.
+    """
+    tb = _tables(spark, data_dir)
+    kept = ScoreStore(spark, store or run_dir(spark, "served-scores"))
+    kept.append(*sweeps_plan.serve_requests(tb, tb.score_requests, _spec(tb, spec_name), _models(tb)))
+    kept.publish_histories()
+    parts = [rows.select(F.lit(name).alias("store"), "bed_label", "calc_time", "encounter_id", "score", *SUBSCORE_COLUMNS)
+             for name, rows in (("registry", kept.registry()), ("history", kept.histories()))]
+    return parts[0].unionByName(parts[1])
+
+
+def ward_sweep(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped", store: str | None = None) -> DataFrame:
+    """Score every occupied bed of every unit at t; add the scores to the lasting registry; write an audit."""
     tb = _tables(spark, data_dir)
     t = t or reference_time(tb)
     spec = _spec(tb, spec_name)
@@ -475,7 +489,7 @@ def ward_sweep(spark: SparkSession, data_dir: str, t=None, units=None, spec_name
     rows = sweeps_plan.ward_sweep(tb, sweeps, spec, _models(tb))
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
     result = spark.read.parquet(os.path.join(out_dir, "scores"))
-    _append_registry(spark, tb, result, t, "ward_sweep_registry")
+    score_store(spark, data_dir, store).append(result.withColumns({"store": F.lit(REGISTRY), "resets": F.lit(False), "ref_ts": F.col("calc_time")}))
     census = cohort.census_asof(tb.bed_stays, sweeps)
     sweeps_plan.sweep_audit(census, result).write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     return result.select(*REGISTRY_OUT, "n_observed", "last_observed_ts")
@@ -507,8 +521,10 @@ def _latest_bed_request(tb: Tables):
     return None
 
 
-def bed_trajectory(spark: SparkSession, data_dir: str, unit=None, bed_query=None, t=None, spec_name: str = "shipped") -> DataFrame:
-    """Six windows of one bed's occupant; rewrite the bed history and upsert the newest point.
+def bed_trajectory(
+    spark: SparkSession, data_dir: str, unit=None, bed_query=None, t=None, spec_name: str = "shipped", store: str | None = None
+) -> DataFrame:
+    """Six windows of one bed's occupant; they replace the bed's lasting history, the newest also enters the registry.
 
     Without arguments, the latest trajectory request that names an occupied bed.
     """
@@ -522,26 +538,27 @@ def bed_trajectory(spark: SparkSession, data_dir: str, unit=None, bed_query=None
     out_dir = run_dir(spark, "bed_trajectory")
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
     result = spark.read.parquet(os.path.join(out_dir, "scores"))
-    hist = result.select(F.col("hour_offset").cast("long").alias("write_seq"), *REGISTRY_OUT)
-    registry.write_bed_histories(hist, os.path.join(out_dir, "histories"))
-    _append_registry(spark, tb, result.where(F.col("hour_offset") == 0), t, "bed_trajectory_registry")
+    entries = result.withColumn("ref_ts", F.lit(t))
+    kept = score_store(spark, data_dir, store)
+    kept.append(
+        entries.withColumns({"store": F.lit(HISTORY), "resets": F.lit(True)}),
+        entries.where("hour_offset = 0").withColumns({"store": F.lit(REGISTRY), "resets": F.lit(False)}),
+    )
+    kept.publish_histories()
     return result
 
 
-def point_in_time_score(spark: SparkSession, data_dir: str, spec_name: str = "shipped") -> DataFrame:
-    """Score every point request and patch the point into its bed's history (registry unchanged)."""
+def point_in_time_score(spark: SparkSession, data_dir: str, spec_name: str = "shipped", store: str | None = None) -> DataFrame:
+    """Score every point request and put the point into its bed's lasting history (registry unchanged)."""
     tb = _tables(spark, data_dir)
     req = tb.score_requests.where(F.col("mode") == "point")
     rows = sweeps_plan.point_scores(tb, req, _spec(tb, spec_name), _models(tb))
     out_dir = run_dir(spark, "point_in_time")
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
     result = spark.read.parquet(os.path.join(out_dir, "scores"))
-    top = _last_write_seq(tb.score_log)
-    patches = result.select((F.lit(top).cast("long") + F.col("request_id")).alias("write_seq"), *REGISTRY_OUT)
-    hist = registry.history_rows(tb.score_log).select(*LOG_OUT)
-    beds = patches.select("bed_label").distinct()
-    patched = registry.patch_histories(hist.join(beds, "bed_label", "left_semi"), patches)
-    registry.write_bed_histories(patched, os.path.join(out_dir, "histories"))
+    kept = score_store(spark, data_dir, store)
+    kept.append(result.join(req.select("request_id", "ref_ts"), "request_id").withColumns({"store": F.lit(HISTORY), "resets": F.lit(False)}))
+    kept.publish_histories()
     return result
 
 

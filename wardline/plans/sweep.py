@@ -17,6 +17,7 @@ from wardline.operators import cohort, scoring
 from wardline.operators.resample import FACT_COLUMNS, WINDOW_KEYS
 from wardline.plans.windows import build_windows
 from wardline.session import materialize
+from wardline.sources.score_store import HISTORY, REGISTRY
 from wardline.sources.tables import Tables
 from wardline.spec import FeatureSpec
 
@@ -63,21 +64,53 @@ def sweep_audit(census: DataFrame, sweep_rows: DataFrame) -> DataFrame:
     ).withColumn("n_failed", F.col("n_beds") - F.col("n_scored"))
 
 
+def trajectories(tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack], offsets=range(6)) -> DataFrame:
+    """Windows at offsets 0..5 of the occupant of each searched bed, one row per request and offset.
+
+    calc_time is the latest feature timestamp minus k hours; a window takes
+    its whole last hour, so it may see readings up to an hour past calc_time.
+    """
+    found = cohort.resolve_bed(tables.bed_stays, requests)
+    occupant = found.select("encounter_id", F.col("at_ts").alias("ref_ts"), "in_ts", "stay_id")
+    scored = score_requests_plan(tables, occupant, spec, models, offsets=tuple(offsets)).drop("in_ts", "stay_id")
+    asked = found.select("request_id", "encounter_id", F.col("at_ts").alias("ref_ts"), "bed_label")
+    out = asked.join(scored, ["encounter_id", "ref_ts"])
+    out = out.withColumn("calc_time", F.col("last_feature_ts") - F.make_dt_interval(hours=F.col("hour_offset")))
+    return scoring.round_scores(out).select("request_id", *SWEEP_COLUMNS, "hour_offset")
+
+
 def bed_trajectory(
     tables: Tables, unit: int, bed_query: str, t: datetime, spec: FeatureSpec, models: list[ModelPack], offsets=range(6)
 ) -> DataFrame:
-    """Windows at offsets 0..5 of the occupant of the searched bed at t.
+    """The trajectory of one searched bed at t."""
+    req = tables.spark.createDataFrame([(0, unit, bed_query, t, 0)], "request_id long, unit_id int, bed_query string, ref_ts timestamp, hour_offset int")
+    return trajectories(tables, req, spec, models, offsets).drop("request_id")
 
-    calc_time is the latest feature timestamp minus k hours; a window takes
-    its whole last hour, so it may see readings up to an hour past calc_time.
+
+def serve_requests(tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack]) -> list[DataFrame]:
+    """What every request from the ward screen writes to the score store, as entries for ``ScoreStore.append``.
+
+    All requests are scored in one plan.  Which of their writes lasts follows
+    from their order (ref_ts, then request_id), not from the order in which Spark runs them.
     """
-    spark = tables.spark
-    req = spark.createDataFrame([(0, unit, bed_query, t, 0)], "request_id long, unit_id int, bed_query string, ref_ts timestamp, hour_offset int")
-    occupant = cohort.resolve_bed(tables.bed_stays, req).select("encounter_id", "ref_ts", "in_ts", "stay_id", "bed_label", "unit_id")
-    scored = score_requests_plan(tables, occupant, spec, models, offsets=tuple(offsets))
-    out = scored.withColumn("calc_time", F.col("last_feature_ts") - F.make_dt_interval(hours=F.col("hour_offset")))
-    out = scoring.round_scores(out)
-    return out.select(*SWEEP_COLUMNS, "hour_offset")
+    times = requests.select("request_id", "ref_ts", (F.col("ref_ts") - F.make_dt_interval(hours=F.col("hour_offset"))).alias("at_ts"), "unit_id", "mode")
+    stay = ["request_id", "mode", "encounter_id", "at_ts", "in_ts", "stay_id", "bed_label"]
+    swept = times.where("mode = 'sweep'").drop("ref_ts").withColumnRenamed("at_ts", "ref_ts")
+    census = cohort.census_asof(tables.bed_stays, swept).join(swept, ["unit_id", "ref_ts"]).withColumnRenamed("ref_ts", "at_ts").select(stay)
+    latest = Window.partitionBy("request_id", "encounter_id").orderBy(F.desc("in_ts"), F.desc("stay_id"))
+    census = census.withColumn("_rk", F.row_number().over(latest)).where("_rk = 1").drop("_rk")
+    pointed = cohort.resolve_bed(tables.bed_stays, requests.where("mode = 'point'")).withColumn("mode", F.lit("point")).select(stay)
+    asked = materialize(census.unionByName(pointed), "asked-stays")
+    scored = score_requests_plan(tables, asked.select("encounter_id", F.col("at_ts").alias("ref_ts"), "in_ts", "stay_id"), spec, models)
+    scored = scoring.round_scores(scored.select("encounter_id", F.col("ref_ts").alias("at_ts"), *scoring.SCORE_COLUMNS))
+    single = asked.join(scored, ["encounter_id", "at_ts"]).withColumnRenamed("at_ts", "calc_time")
+    single = single.join(times.select("request_id", "ref_ts"), "request_id")
+    single = single.withColumn("store", F.when(F.col("mode") == "sweep", REGISTRY).otherwise(HISTORY)).withColumn("resets", F.lit(False))
+
+    drawn = trajectories(tables, requests.where("mode = 'trajectory'"), spec, models).join(times.select("request_id", "ref_ts"), "request_id")
+    drawn = materialize(drawn, "trajectories")
+    newest = drawn.where("hour_offset = 0").withColumns({"store": F.lit(REGISTRY), "resets": F.lit(False)})
+    return [single, drawn.withColumns({"store": F.lit(HISTORY), "resets": F.lit(True)}), newest]
 
 
 def point_scores(tables: Tables, requests: DataFrame, spec: FeatureSpec, models: list[ModelPack]) -> DataFrame:
