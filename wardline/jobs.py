@@ -577,6 +577,21 @@ def score_backfill(spark: SparkSession, data_dir: str, start=None, end=None, spe
     )
 
 
+def charted_period(tables: Tables) -> tuple[datetime, datetime]:
+    """From the first admission to the last charted assessment."""
+    start = tables.bed_stays.agg(F.min("in_ts")).first()[0]
+    return start, tables.assessments.agg(F.max("chart_ts")).first()[0] or start
+
+
+def input_provenance(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped") -> DataFrame:
+    """What share of the models' inputs was measured, filled or a default, per unit, day and input."""
+    tb = _tables(spark, data_dir)
+    if start is None or end is None:
+        first, last = charted_period(tb)
+        start, end = start or first, end or last
+    return sweeps_plan.input_provenance(tb, start, end, _spec(tb, spec_name))
+
+
 # ---------------------------------------------------------------- registry
 
 def score_record(spark: SparkSession, data_dir: str) -> DataFrame:

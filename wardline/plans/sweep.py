@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.lstm import ModelPack
 from wardline.operators import cohort, scoring
+from wardline.operators.extract import dialysis_columns
 from wardline.operators.resample import FACT_COLUMNS, WINDOW_KEYS
 from wardline.plans.windows import build_windows
 from wardline.session import materialize
@@ -133,3 +134,20 @@ def backfill(tables: Tables, start: datetime, end: datetime, spec: FeatureSpec,
     scored = score_requests_plan(tables, census, spec, models)
     out = scoring.round_scores(scored.withColumn("calc_time", F.col("ref_ts")))
     return out.select("unit_id", *SWEEP_COLUMNS, "n_observed", "last_observed_ts")
+
+
+def input_provenance(tables: Tables, start: datetime, end: datetime, spec: FeatureSpec, units=None) -> DataFrame:
+    """Per unit, day and model input: how many window hours were measured, filled from measured hours, or defaults.
+
+    Counts the 24 hours of every window behind ``backfill``.  The absence of
+    dialysis is derived from other inputs and left out.
+    """
+    asked = materialize(unique_requests(cohort.census_hourly(tables.bed_stays, start, end, units)), "requests")
+    counts = build_windows(tables, asked, spec).matrices.select("encounter_id", "ref_ts", "n_steps", "n_measured", "n_filled")
+    entry = spec.entry_for_kind("dialyse")
+    derived = dialysis_columns(entry)[0] if entry else None
+    places = [(i, c) for i, c in enumerate(spec.columns) if c != derived]
+    sums = [F.struct(F.lit(c).alias("column_name"), F.sum(F.get("n_measured", F.lit(i))).alias("n_measured"), F.sum(F.get("n_filled", F.lit(i))).alias("n_filled")) for i, c in places]
+    days = asked.select("encounter_id", "ref_ts", "unit_id").join(counts, ["encounter_id", "ref_ts"]).groupBy("unit_id", F.to_date("ref_ts").alias("day"))
+    rows = days.agg(F.sum("n_steps").alias("n_cells"), F.array(*sums).alias("inputs")).select("unit_id", "day", "n_cells", F.explode("inputs").alias("i"))
+    return rows.select("unit_id", "day", "i.column_name", "n_cells", "i.n_measured", "i.n_filled", (F.col("n_cells") - F.col("i.n_measured") - F.col("i.n_filled")).alias("n_default"))
