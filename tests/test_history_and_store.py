@@ -9,14 +9,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wardline import jobs
 from wardline.functions.gap_fill import DEFAULT, FILLED, MEASURED, Earlier, FillRules, fill
-from wardline.operators import history
+from wardline.operators import analytics, history
 from wardline.operators.extract import TimestampPlan
 from wardline.sources.score_store import ScoreStore
 from wardline.spec import FeatureSpec, SpecEntry
-from pyspark.sql import functions as F
 
 IN = dt(2025, 3, 1, 10, 20)
 N = np.nan
@@ -132,3 +132,27 @@ def test_sweeps_of_two_runs_stay_in_the_registry(spark, data_root, tmp_path):
         found += [(r.bed_label, r.calc_time, r.score) for r in jobs.ward_sweep(spark, folder, t=at, store=store).collect()]
     kept = jobs.score_store(spark, folder, store).registry().collect()
     assert sorted((r.bed_label, r.calc_time, r.score) for r in kept) == sorted(found) and found
+
+
+def test_a_repeated_part_of_a_backfill_leaves_the_other_hours_alone(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    t = jobs.reference_time(jobs._tables(spark, data)).replace(minute=0, second=0, microsecond=0)
+    whole = jobs.score_backfill(spark, data, t - timedelta(hours=12), t, folder=str(tmp_path))
+    before = sorted(whole.collect(), key=str)
+    part = jobs.score_backfill(spark, data, t - timedelta(hours=6), t - timedelta(hours=3), folder=str(tmp_path)).collect()
+    after = spark.read.parquet(str(tmp_path / "backfill")).select(whole.columns).collect()
+    assert sorted(after, key=str) == before and 0 < len(part) < len(before)
+
+
+def test_an_empty_unit_has_the_same_figures_alone_and_with_others(spark):
+    registry = spark.createDataFrame([("A", dt(2025, 3, 2), 1, 0.9), ("B", dt(2025, 3, 2), 2, 0.5), ("C", dt(2025, 3, 2), None, 0.1)], "bed_label string, calc_time timestamp, encounter_id long, score double")
+    census = spark.createDataFrame([(10, 1)], "unit_id int, encounter_id long")
+    units = spark.createDataFrame([(10,), (11,), (12,)], "unit_id int")
+
+    def figures(census, units):
+        latest = analytics.unit_latest(registry, census)
+        bands, stats = analytics.ward_band_counts(census, latest, units), analytics.cohort_score_stats(census, latest, units)
+        return {tuple(r) for r in bands.join(stats.select("unit_id", "n"), "unit_id").collect()}
+
+    assert figures(census, units) == {(10, 1, 1, 0, 0, 1), (11, 0, 1, 1, 1, 3), (12, 0, 1, 1, 1, 3)}
+    assert figures(census.where("unit_id = 11"), units.where("unit_id = 11")) == {(11, 0, 1, 1, 1, 3)}

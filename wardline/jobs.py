@@ -562,17 +562,23 @@ def point_in_time_score(spark: SparkSession, data_dir: str, spec_name: str = "sh
     return result
 
 
-def score_backfill(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped") -> DataFrame:
-    """Every unit at every whole hour of [start, end); by default all hours of the stays."""
+def score_backfill(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped", folder: str | None = None) -> DataFrame:
+    """Every unit at every whole hour of [start, end); by default all hours of the stays.
+
+    The rows last in ``folder`` (by default one that all runs over the same
+    data find again), by date and hour.  A run replaces its own hours and leaves all others alone.
+    """
     tb = _tables(spark, data_dir)
     if start is None or end is None:
         first, last = stay_hours(tb)
         start, end = start or first, end or last
     rows = sweeps_plan.backfill(tb, start, end, _spec(tb, spec_name), _models(tb))
-    path = os.path.join(run_dir(spark, "score_backfill"), "scores")
-    (rows.withColumn("calc_date", F.to_date("calc_time"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("calc_date").parquet(path))
-    return spark.read.parquet(path).select(
+    path = os.path.join(folder or score_store(spark, data_dir).folder, "backfill")
+    parts = ["calc_date", "calc_hour"]
+    (rows.withColumns({"calc_date": F.to_date("calc_time"), "calc_hour": F.hour("calc_time")}).repartition(*parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    stored = spark.read.parquet(path).where(F.col("calc_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return stored.where((F.col("calc_time") >= F.lit(start)) & (F.col("calc_time") < F.lit(end))).select(
         "unit_id", "calc_time", "bed_label", "encounter_id", "score", *SUBSCORE_COLUMNS, "n_observed", "last_observed_ts"
     )
 
@@ -709,12 +715,12 @@ def latest_score(spark: SparkSession, data_dir: str, t=None, units=None) -> Data
 
 def ward_band_counts(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFrame:
     w = _Ward(spark, data_dir, t, units)
-    return analytics.ward_band_counts(w.census, w.latest(), w.units)
+    return analytics.ward_band_counts(w.census, analytics.unit_latest(w.registry, w.census), w.units)
 
 
 def cohort_score_stats(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFrame:
     w = _Ward(spark, data_dir, t, units)
-    return analytics.cohort_score_stats(w.latest(), w.units)
+    return analytics.cohort_score_stats(w.census, analytics.unit_latest(w.registry, w.census), w.units)
 
 
 def _count(spark, data_dir, name, t=None, units=None):
@@ -752,9 +758,9 @@ def bed_board(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFra
 def ward_dashboard(spark: SparkSession, data_dir: str, t=None, units=None) -> DataFrame:
     """One row of ward indicators per unit; also writes the bed board and per-bed trends."""
     w = _Ward(spark, data_dir, t, units, until_t=True)
-    latest = w.latest()
+    latest = analytics.unit_latest(w.registry, w.census)
     summary = analytics.ward_summary(
-        w.census, analytics.ward_band_counts(w.census, latest, w.units), analytics.cohort_score_stats(latest, w.units), w.counts()
+        w.census, analytics.ward_band_counts(w.census, latest, w.units), analytics.cohort_score_stats(w.census, latest, w.units), w.counts()
     )
     out_dir = run_dir(spark, "ward_dashboard")
     beds = cohort.bed_inventory(w.tb.bed_stays, w.tb.score_log, units)

@@ -48,25 +48,39 @@ def latest_score(active: DataFrame) -> DataFrame:
     )
 
 
+def unit_latest(registry: DataFrame, census: DataFrame) -> DataFrame:
+    """Latest scores per unit and bed; those of the whole registry, which stand for every empty unit, have a NULL unit_id."""
+    present = registry.join(census.select("unit_id", "encounter_id").distinct(), "encounter_id")
+    whole = registry.withColumn("unit_id", F.lit(None).cast(census.schema["unit_id"].dataType))
+    return latest_score(present.unionByName(whole))
+
+
+def _of_units(units: DataFrame, census: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each unit's figures by ``unit_latest`` rows: its own, or those of the whole registry when it is empty."""
+    occupied = census.groupBy("unit_id").agg(F.count(F.lit(1)).alias("occupied"))
+    keyed = units.select("unit_id").distinct().join(occupied, "unit_id", "left").withColumn("_of", F.when(F.col("occupied").isNotNull(), F.col("unit_id")))
+    figures = figures.withColumnRenamed("unit_id", "_unit")
+    return keyed.join(figures, F.col("_of").eqNullSafe(F.col("_unit")), "left")
+
+
 def ward_band_counts(census: DataFrame, latest: DataFrame, units: DataFrame, watch: float = 0.40, critical: float = 0.70) -> DataFrame:
-    occ = census.groupBy("unit_id").agg(F.count(F.lit(1)).alias("occupied"))
+    """Beds per severity band and occupied beds of each unit; ``latest`` comes from ``unit_latest``."""
     band = severity_band(F.col("score"), watch, critical)
     counts = latest.groupBy("unit_id").agg(
         F.count_if(band == "critical").alias("n_critical"),
         F.count_if(band == "watch").alias("n_watch"),
         F.count_if(band == "stable").alias("n_stable"),
     )
-    out = units.select("unit_id").distinct().join(occ, "unit_id", "left").join(counts, "unit_id", "left")
+    out = _of_units(units, census, counts)
     return out.select("unit_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["occupied", "n_critical", "n_watch", "n_stable"]])
 
 
-def cohort_score_stats(latest: DataFrame, units: DataFrame) -> DataFrame:
-    """n, mean and population standard deviation of the latest bed scores per unit."""
+def cohort_score_stats(census: DataFrame, latest: DataFrame, units: DataFrame) -> DataFrame:
+    """n, mean and population standard deviation of the latest bed scores per unit; ``latest`` comes from ``unit_latest``."""
     stats = latest.groupBy("unit_id").agg(
         F.count("score").alias("n"), F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("sd_score")
     )
-    out = units.select("unit_id").distinct().join(stats, "unit_id", "left")
-    return out.select("unit_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_score", "sd_score")
+    return _of_units(units, census, stats).select("unit_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_score", "sd_score")
 
 
 def indicator_counts(
