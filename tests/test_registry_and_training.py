@@ -1,16 +1,21 @@
 """Score registry rules, ward analytics and the training metrics."""
 
 import math
+import os
+from dataclasses import replace
 from datetime import datetime as dt
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.functions import lstm_train
+from wardline.functions import lstm_tune
 from wardline.functions.columns import parse_calc_time, round_half_up, severity_band
+from wardline.functions.lstm import pack_from_row
 from wardline.operators import analytics, cohort, registry, training
+from wardline.plans import training as plans
 from wardline.sources.tables import SCHEMAS, SUBSCORE_COLUMNS
+from wardline.spec import FeatureSpec, SpecEntry
 
 
 def log(spark, rows):
@@ -171,25 +176,51 @@ def test_temperature_is_one_without_information(spark):
     assert training.fit_temperature(sep).temperature == 1.0
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("layers,both,rate", [(1, False, 0.0), (2, True, 0.0), (2, True, 0.4)])
+def test_gradients_of_new_models_match_finite_differences(layers, both, rate):
     rng = np.random.default_rng(0)
-    params = lstm_train.init_params(3, 4, seed=1)
-    x = rng.normal(size=(5, 24, 3))
-    y = np.array([0, 1, 1, 0, 1], dtype=float)
-    _, grads = lstm_train.loss_and_grads(params, x, y, 2.0)
-    eps = 1e-6
+    pack = lstm_tune.new_pack("m", ["a", "b", "c"], np.zeros(3), np.ones(3), 4, layers, both, both, seed=1)
+    params, x, y = pack.weights, rng.normal(size=(5, 24, 3)), np.array([0, 1, 1, 0, 1], dtype=float)
+
+    def run():
+        return lstm_tune.loss_and_grads(pack, params, x, y, 2.0, layers, True, lstm_tune.dropout(rate, np.random.default_rng(9)))
+
+    grads, eps = run()[1], 1e-6
+    assert set(grads) == set(params)
     for name in params:
         flat = params[name].ravel()
         for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
             old = flat[idx]
             flat[idx] = old + eps
-            up, _ = lstm_train.loss_and_grads(params, x, y, 2.0)
+            up, _ = run()
             flat[idx] = old - eps
-            down, _ = lstm_train.loss_and_grads(params, x, y, 2.0)
+            down, _ = run()
             flat[idx] = old
             assert grads[name].ravel()[idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-6)
 
 
+def test_a_pack_learns_separable_windows_and_skips_unfit_labels(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    t = dt(2025, 3, 2)
+    spec = FeatureSpec("t", [SpecEntry(1, "A", ("a",), "assessments", "standard", groups=("heart",)), SpecEntry(2, "B", ("b",), "assessments", "standard")])
+    windows = [(e, t, 0, h, float(rng.normal(2 * (e % 2), 0.3)), float(rng.normal())) for e in range(80) for h in range(-23, 1)]
+    outcomes = [(1000 * k + e, label, y, e, t) for k, (label, y_of) in enumerate([("heart", lambda e: e % 2), ("one class", lambda e: 0), ("global", lambda e: e % 2)])
+                for e in range(82) for y in [y_of(e)]]  # two examples have no window
+    cfg = replace(plans.PACK_CONFIG, hidden_size=4, max_epochs=4, learning_rate=0.05, batch_size=16)
+    rows = plans.train_pack(
+        spark.createDataFrame(windows, "encounter_id long, ref_ts timestamp, hour_offset int, rel_hour int, a double, b double"),
+        spark.createDataFrame(outcomes, "outcome_id long, label string, y int, encounter_id long, ref_ts timestamp"), spec, cfg, str(tmp_path),
+    )
+    models = {m.label: m for m in (row.first() for row in rows)}
+    assert {k: list(m.features) for k, m in models.items()} == {"heart": ["a"], "global": ["a", "b"]}
+    for m in models.values():
+        assert (m.n_train, m.n_val, m.val_auc) == (64, 16, 1.0) and 0 < m.temperature < math.inf
+        pack = pack_from_row(m)
+        assert pack.weights["lstm.weight_ih_l1_reverse"].shape == (16, 8) and pack.weights["out.weight"].shape == (1, 8)
+    steps = spark.read.parquet(str(tmp_path / "label=heart" / "batches")).where("split = 'train'").select("batch").distinct().count()
+    assert steps == 4 and len(os.listdir(tmp_path / "label=heart" / "history")) > 0
+
+
 def test_weighted_log_loss(spark):
     df = spark.createDataFrame([("g", 1, 0.0), ("g", 0, 2.0)], "label string, y int, z double")
     row = training.weighted_log_loss(df, F.lit(3.0)).collect()[0]

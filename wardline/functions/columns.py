@@ -42,6 +42,11 @@ def hours_between_floor(ts: Column, start: Column) -> Column:
     return F.floor(diff / F.lit(float(MICROS_PER_HOUR))).cast("long")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end``, fractions included."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_HOUR))
+
+
 def severity_band(score: Column, watch: float = 0.40, critical: float = 0.70) -> Column:
     """critical >= critical threshold, watch >= watch threshold, else stable; N/A when missing."""
     s = nan_to_null(score)

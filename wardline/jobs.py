@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.operators import analytics, cohort, extract, impute, observations, registry, resample, scoring
+from wardline.operators import analytics, cohort, extract, history, impute, observations, registry, resample, scoring
 from wardline.plans import sweep as sweeps_plan
 from wardline.plans.windows import build_windows, feature_values
-from wardline.session import ensure_utc, run_dir, work_dir
+from wardline.session import ensure_utc, materialize, run_dir, work_dir
 from wardline.sources.score_csv import read_score_csv
 from wardline.sources.score_store import HISTORY, REGISTRY, ScoreStore
 from wardline.sources.tables import SUBSCORE_COLUMNS, Tables
@@ -598,6 +600,31 @@ def input_provenance(spark: SparkSession, data_dir: str, start=None, end=None, s
     return sweeps_plan.input_provenance(tb, start, end, _spec(tb, spec_name))
 
 
+def score_contributions(spark: SparkSession, data_dir: str, t=None, units=None, spec_name: str = "shipped") -> DataFrame:
+    """What each input adds to the current global score of every occupant."""
+    tb = _tables(spark, data_dir)
+    model = [m for m in _models(tb) if m.label == "global"]
+    if not model:
+        raise ValueError("no fitted model labelled 'global'")
+    return sweeps_plan.score_contributions(tb, sweep_table(tb, t, units), _spec(tb, spec_name), model[0])
+
+
+def spec_impact(spark: SparkSession, data_dir: str, start=None, end=None, current: str = "shipped", new: str = "extended") -> DataFrame:
+    """How a changed feature spec would have changed past scores and severity bands."""
+    tb = _tables(spark, data_dir)
+    if start is None or end is None:
+        first, last = charted_period(tb)
+        start, end = start or first, end or last
+    return sweeps_plan.spec_impact(tb, start, end, _spec(tb, current), _spec(tb, new), _models(tb))
+
+
+def stay_summary(spark: SparkSession, data_dir: str, t=None, spec_name: str = "shipped") -> DataFrame:
+    """One line per stay for activity reports, until t (by default the last charted assessment)."""
+    tb = _tables(spark, data_dir)
+    scores = registry.upsert_scores(registry.parsed(tb.score_log).select("write_seq", "calc_time", "bed_label", "encounter_id", "score"))
+    return analytics.stay_summary(tb.bed_stays, _obs(tb), tb.code_dictionary, _spec(tb, spec_name), scores, t or charted_period(tb)[1])
+
+
 # ---------------------------------------------------------------- registry
 
 def score_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -943,12 +970,31 @@ def train_sequence_model(spark: SparkSession, data_dir: str, label: str = "globa
     cfg = tr.TrainConfig(seed=seed, max_epochs=max_epochs)
     split = ex.split(cfg.val_ratio, seed)
     keys = split.join(ex.outcomes.select("outcome_id", "encounter_id", F.col("anchor_ts").alias("ref_ts")), "outcome_id")
-    res = tr.train(ex.windows, keys, ex.spec.columns, cfg, ex._dir)
-    row = tr.model_row(spark, label, ex.spec.columns, res, cfg.hidden_size)
+    res = tr.train(ex.windows, keys, ex.spec.columns, cfg, ex._dir, label)
+    row = tr.model_row(spark, res).drop("n_train", "n_val")
     row.write.mode("overwrite").parquet(os.path.join(ex._dir, "model"))
     return spark.read.parquet(os.path.join(ex._dir, "model"))
 
 
+def train_model_pack(spark: SparkSession, data_dir: str, spec_name: str = "shipped", seed: int = 42, **settings) -> DataFrame:
+    """Train the standard network for every label with outcomes and publish the models as one table.
+
+    ``settings`` replace those of ``PACK_CONFIG``, such as ``hidden_size``.  Histories and splits are written beside the models.
+    """
+    from wardline.plans import training as tr
+    from wardline.plans.windows import encounter_requests
+
+    tb = _tables(spark, data_dir)
+    spec = _spec(tb, spec_name)
+    asked = materialize(sweeps_plan.unique_requests(encounter_requests(tb, tb.outcomes, "anchor_ts")), "requests")
+    windows = history.matrix_rows(materialize(build_windows(tb, asked, spec).matrices, "windows"), spec.columns)
+    folder = run_dir(spark, "model_pack")
+    rows = tr.train_pack(windows, tb.outcomes.withColumnRenamed("anchor_ts", "ref_ts"), spec, replace(tr.PACK_CONFIG, seed=seed, **settings), folder)
+    models = reduce(DataFrame.unionByName, rows) if rows else spark.createDataFrame([], tr.MODEL_SCHEMA)
+    models.write.mode("overwrite").parquet(os.path.join(folder, "models"))
+    return spark.read.parquet(os.path.join(folder, "models"))
+
+
 def fine_tune_model(spark: SparkSession, data_dir: str, label: str = "global", spec_name: str = "shipped",
                     last_k_layers: int = 1, train_head: bool = True, reinit_output: bool = False) -> DataFrame:
     """Adapt a fitted model to the labelled windows by retraining its last recurrent layers (and head); publish it."""

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import like_any, nan_to_null, parse_calc_time, round_half_up, severity_band
+from wardline.functions.columns import hours_between, like_any, nan_to_null, parse_calc_time, round_half_up, severity_band
 from wardline.operators.observations import canonical_observations, decode, is_listed
 from wardline.sources.tables import SUBSCORE_COLUMNS, SUBSCORE_SYSTEMS
 from wardline.spec import FeatureSpec
@@ -115,6 +115,10 @@ def indicator_counts(
     return out.select("unit_id", *[F.coalesce(F.col(f"n_{k}"), F.lit(0)).cast("long").alias(f"n_{k}") for k in INDICATORS])
 
 
+def _has_vent_mode() -> F.Column:
+    return (F.col("source") == "assessments") & like_any(F.col("prop_name"), VENT_MODE_FRAGMENTS) & F.col("value_string").isNotNull()
+
+
 def indicator_flags(spec: FeatureSpec) -> dict[str, F.Column]:
     """Row rules of the four bedside indicators, on decoded rows."""
     nad = spec.entry_for_column("nad_dose_poids")
@@ -122,7 +126,7 @@ def indicator_flags(spec: FeatureSpec) -> dict[str, F.Column]:
     dial = spec.entry_for_kind("dialyse")
     is_a = F.col("source") == "assessments"
     vs = F.col("value_string")
-    vent = is_a & like_any(F.col("prop_name"), VENT_MODE_FRAGMENTS) & vs.isNotNull()
+    vent = _has_vent_mode()
     for mode in NON_INVASIVE_MODES:
         vent = vent & ~vs.ilike(f"%{mode}%")
     vn = F.col("value_number")
@@ -269,3 +273,36 @@ def entry_latency(assessments: DataFrame, lab_results: DataFrame) -> DataFrame:
         F.max("d").alias("max_delay_min"),
         F.avg((F.col("d") > 60).cast("double")).alias("late_share"),
     )
+
+
+def stay_summary(stays: DataFrame, obs: DataFrame, code_dictionary: DataFrame, spec: FeatureSpec, scores: DataFrame, t: datetime) -> DataFrame:
+    """Length, hours of ventilation and vasopressor, dialysis days and highest score of every stay in a real bed, until ``t``.
+
+    A charted state holds until the next charting of that state, the end of the
+    stay, or four hours, whichever comes first.  ``obs`` are canonical observations, ``scores`` the merged registry.
+    """
+    end = F.least(F.coalesce(F.col("out_ts"), F.lit(t)), F.lit(t))
+    s = stays.where(F.col("bed_id") != 1).withColumn("end_ts", end).where("in_ts < end_ts").select("stay_id", "encounter_id", "unit_id", "in_ts", "end_ts")
+    flags, drug = indicator_flags(spec), spec.entry_for_column("nad_dose_poids")
+    dosed = (F.col("source") == "medications") & is_listed(F.col("label"), drug.codes if drug else []) & F.col("value_number").isNotNull()
+    charted = {"ventilated": _has_vent_mode(), "vasopressor": dosed, "dialysed": flags["dialysed"]}
+    states = F.array_compact(F.array(*[F.when(c, F.struct(F.lit(k).alias("state"), F.coalesce(flags[k], F.lit(False)).alias("on"))) for k, c in charted.items()]))
+    rows = decode(obs.where(F.col("chart_ts") < F.lit(t)), code_dictionary).select("encounter_id", "chart_ts", F.explode(states).alias("s"))
+    # One row per chart time before stays are joined, so that a busy patient is reduced where the rows stand.
+    rows = rows.groupBy("encounter_id", "s.state", "chart_ts").agg(F.bool_or("s.on").alias("on"))
+    rows = rows.join(s, "encounter_id").where("chart_ts >= in_ts AND chart_ts < end_ts")
+    following = F.lead("chart_ts").over(Window.partitionBy("stay_id", "state").orderBy("chart_ts"))
+    until = F.least(F.coalesce(following, "end_ts"), F.col("chart_ts") + F.make_dt_interval(hours=F.lit(INDICATOR_HOURS)), F.col("end_ts"))
+    rows = rows.withColumn("hours", hours_between(F.col("chart_ts"), until)).where("on")
+    found = rows.groupBy("stay_id").agg(
+        *[F.sum(F.when(F.col("state") == k, F.col("hours"))).alias(f"{k}_hours") for k in ("ventilated", "vasopressor")],
+        F.count_distinct(F.when(F.col("state") == "dialysed", F.to_date("chart_ts"))).alias("dialysis_days"),
+    )
+    peaks = scores.select("encounter_id", "calc_time", nan_to_null(F.col("score")).alias("score")).join(s, "encounter_id")
+    peaks = peaks.where("calc_time >= in_ts AND calc_time < end_ts").groupBy("stay_id").agg(F.max("score").alias("peak_score"))
+    out = s.join(found, "stay_id", "left").join(peaks, "stay_id", "left")
+    return out.select(
+        "stay_id", "encounter_id", "unit_id", hours_between(F.col("in_ts"), F.col("end_ts")).alias("los_hours"),
+        *[F.coalesce(f"{k}_hours", F.lit(0.0)).alias(f"{k}_hours") for k in ("ventilated", "vasopressor")],
+        F.coalesce("dialysis_days", F.lit(0)).cast("long").alias("dialysis_days"), "peak_score",
+    )

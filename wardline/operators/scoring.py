@@ -251,3 +251,33 @@ def assemble_sequences(scaled: DataFrame) -> DataFrame:
     agg = scaled.groupBy(*WINDOW_KEYS, "label").agg(rows.alias("_rows"), F.max("error").alias("error"))
     seq = F.transform("_rows", lambda r: r["scaled"])
     return agg.select(*WINDOW_KEYS, "label", F.when(F.col("error").isNull(), seq).alias("seq"), "error")
+
+
+CHANGED_SCHEMA = "encounter_id long, ref_ts timestamp, column_name string, value double, logit double, changed_logit double"
+
+
+def changed_logits(mats: DataFrame, columns: list[str], model: ModelPack, normal: dict[str, float]) -> DataFrame:
+    """Each window's logit, and what it becomes with one input at its normal value in all hours: one row per window and input.
+
+    Windows that the model can't score give no rows.
+    """
+    ship_package(mats.sparkSession)
+    missing = [f for f in model.features if f not in columns]
+    if missing:
+        raise ValueError(f"windows lack model features {missing}")
+    index = [columns.index(f) for f in model.features]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["x"]]).reshape(len(pdf), WINDOW_HOURS, len(columns))[:, :, index]
+            logit, _ = logits_with_errors(model, scale_np(model, x))
+            for i, name in enumerate(model.features):
+                changed = x.copy()
+                changed[:, :, i] = normal[name]
+                other, _ = logits_with_errors(model, scale_np(model, changed))
+                out = pdf[["encounter_id", "ref_ts"]].assign(column_name=name, value=x[:, -1, i], logit=logit, changed_logit=other)
+                yield out[~np.isnan(logit)]
+
+    return mats.select("encounter_id", "ref_ts", "x").mapInPandas(run, CHANGED_SCHEMA)

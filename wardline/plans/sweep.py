@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.lstm import ModelPack
+from wardline.functions.columns import nan_to_null, round_half_up, severity_band, sigmoid
+from wardline.functions.lstm import GLOBAL_LABEL, SYSTEM_LABELS, ModelPack
 from wardline.operators import cohort, scoring
 from wardline.operators.extract import dialysis_columns
 from wardline.operators.resample import FACT_COLUMNS, WINDOW_KEYS
@@ -151,3 +152,29 @@ def input_provenance(tables: Tables, start: datetime, end: datetime, spec: Featu
     days = asked.select("encounter_id", "ref_ts", "unit_id").join(counts, ["encounter_id", "ref_ts"]).groupBy("unit_id", F.to_date("ref_ts").alias("day"))
     rows = days.agg(F.sum("n_steps").alias("n_cells"), F.array(*sums).alias("inputs")).select("unit_id", "day", "n_cells", F.explode("inputs").alias("i"))
     return rows.select("unit_id", "day", "i.column_name", "n_cells", "i.n_measured", "i.n_filled", (F.col("n_cells") - F.col("i.n_measured") - F.col("i.n_filled")).alias("n_default"))
+
+
+def score_contributions(tables: Tables, sweeps: DataFrame, spec: FeatureSpec, model: ModelPack) -> DataFrame:
+    """How each occupant's global score would change with one model input at its normal value."""
+    asked = materialize(unique_requests(cohort.census_asof(tables.bed_stays, sweeps)), "requests")
+    normal = {c: e.default for c, e in spec.column_entry().items()}
+    found = scoring.changed_logits(build_windows(tables, asked, spec).matrices, spec.columns, model, normal)
+    temperature = F.lit(model.effective_temperature)
+    score, without = (round_half_up(sigmoid(F.col(c) / temperature), 4) for c in ("logit", "changed_logit"))
+    rows = asked.select("encounter_id", "ref_ts", "bed_label").join(found, ["encounter_id", "ref_ts"]).withColumns({"score": score, "score_without": without})
+    return rows.select("encounter_id", "bed_label", "column_name", "value", "score", "score_without", F.round(F.col("score") - F.col("score_without"), 4).alias("contribution"))
+
+
+def spec_impact(tables: Tables, start: datetime, end: datetime, before: FeatureSpec, after: FeatureSpec, models: list[ModelPack]) -> DataFrame:
+    """How another spec would have changed all scores of a period: patient hours by model and severity bands."""
+    column_of = {m.label: "score" if m.label == GLOBAL_LABEL else f"sys_{m.label}" for m in models if m.label in (GLOBAL_LABEL, *SYSTEM_LABELS)}
+
+    def scores(spec: FeatureSpec, name: str) -> DataFrame:
+        values = F.create_map(*[x for label, c in column_of.items() for x in (F.lit(label), F.col(c))])
+        return backfill(tables, start, end, spec, models).select("encounter_id", "calc_time", F.explode(values).alias("label", name))
+
+    both = scores(before, "old").join(scores(after, "new"), ["encounter_id", "calc_time", "label"])
+    change = F.abs(nan_to_null(F.col("new")) - nan_to_null(F.col("old")))
+    return both.groupBy("label", severity_band(F.col("old")).alias("band_before"), severity_band(F.col("new")).alias("band_after")).agg(
+        F.count("*").alias("n"), F.avg(change).alias("mean_abs_change"), F.max(change).alias("max_abs_change")
+    )
