@@ -3,12 +3,14 @@
 A document's sketch holds the least hashes among its word shingles.  Two alike
 documents keep mostly the same values, so some neighbouring pair of values
 stands in both; inverted lists of such pairs bring candidates together.
-Candidates whose sketches make enough overlap likely are confirmed on their
-whole shingle sets, and links are joined into groups.
-
-Shingles that many documents have are put behind all others, so that common
-phrases don't fill the lists.  Any order that is the same for all documents
-gives right results.  In a short list every two documents are compared; in a
+Candidates are dropped when the least values of both sketches together show too
+small an overlap; the others are confirmed on their whole shingle sets, and
+links are joined into groups.
+
+Shingles that many documents have make no pairs, so that common passages don't
+fill the lists.  Documents that consist of them by half or more may share no
+pair.  They are also listed by single values, rare ones first, as many as two
+linked documents can't all differ in.  In a short list every two documents are compared; in a
 longer one, which near copies of one text fill, all are first compared with a
 few of its documents, which joins most of the group.  What a long list then
 still holds of other groups is compared with all of the list.
@@ -29,7 +31,7 @@ from wardline.session import materialize, ship_package
 SKETCH = 48
 COMMON_SHARE = 1 / 200
 SHORT_LIST = 8
-LEAST_OVERLAP = 0.15  # of the shorter sketch's pairs; documents 80 % alike share about half
+LEAST_ESTIMATE = 0.5  # of the united sketch; documents 80 % alike fall below it once in a million
 SIGNATURE_DISTANCE = 20  # bits of 64; documents 80 % alike differ in 6 on average, and in over 20 once in a million
 SPLIT_LIST = 2000
 COUNTED_AT_ONCE = 4_000_000
@@ -98,7 +100,7 @@ def _may_link(x: str, y: str, percent: int) -> str:
         and bit_count({x}.signature ^ {y}.signature) <= {SIGNATURE_DISTANCE}"""
 
 
-def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, data, offsets in text_chunks(batch.column(1)):
             values, at = shingle_sets(data, offsets, size)
@@ -107,20 +109,26 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray)
             near = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
             is_common = common[near] == values if len(common) else np.zeros(len(values), bool)
             rare = n - np.bincount(rows[is_common], minlength=hi - lo)
-            # Where most shingles are common, edits may fill the front of the order: keep more than they can be.
-            keep = np.where(rare >= 0.6 * n, SKETCH, SKETCH + (0.45 * n).astype(np.int64))
             ranked = (values >> np.uint64(1)) | (is_common * LAST)
-            order = np.lexsort((ranked, rows))
+            ordered = values[np.lexsort((ranked, rows))]
             place = np.arange(len(values)) - at[rows]
-            pair = np.flatnonzero((place + 1 < np.minimum(keep, n)[rows]))
-            ordered = values[order]
-            keys = range_hashes(ordered, pair, pair + 2) if len(pair) else np.zeros(0, np.uint64)
+            pair = np.flatnonzero(place + 1 < np.minimum(SKETCH, rare)[rows])
+            # Linked documents with more rare shingles than this have two neighbouring ones in common.
+            few_rare = (2 * rare <= n + 2) & (n > 3)
+            single = np.flatnonzero(few_rare[rows] & (place <= ((100 - percent) * n // 100)[rows]))
+            begin = np.concatenate([pair, single])
+            end = np.concatenate([pair + 2, single + 1])
+            by_row = np.argsort(rows[begin], kind="stable")
+            keys = range_hashes(ordered, begin[by_row], end[by_row])
+            bounds = np.searchsorted(rows[begin[by_row]], np.arange(hi - lo + 1)).astype(np.int32)
+            first = np.flatnonzero(place < SKETCH)
+            sketch = ((values[first] >> np.uint64(32)).astype(np.int64) - (1 << 31)).astype(np.int32)
+            sketch_bounds = np.searchsorted(rows[first], np.arange(hi - lo + 1)).astype(np.int32)
             digest = np.zeros(hi - lo, np.uint64)
             some = np.flatnonzero(n)
             digest[some] = range_hashes(values, at[some], at[some + 1])
             least = np.zeros(hi - lo, np.uint64)
             least[some] = values[at[some]]
-            bounds = np.searchsorted(rows[pair], np.arange(hi - lo + 1)).astype(np.int32)
             yield pa.record_batch(
                 [
                     batch.column(0).slice(lo, hi - lo),
@@ -131,8 +139,9 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray)
                     pa.array(signatures(values, rows, hi - lo)),
                     pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * 4), pa.array(parities(values, rows, hi - lo))),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(sketch_bounds), pa.array(sketch)),
                 ],
-                names=["doc_id", "n_shingles", "n_rare", "digest", "least", "signature", "parity", "keys"],
+                names=["doc_id", "n_shingles", "n_rare", "digest", "least", "signature", "parity", "keys", "sketch"],
             )
 
 
@@ -178,14 +187,19 @@ def connected(links: DataFrame) -> DataFrame:
 def _between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of one list but different groups that may be linked.
 
-    At least one of such two documents is outside the list's main group, so
-    only those outside it are compared with the whole list.
+    The lists of near copies mostly begin with the same document.  Lists with
+    one first document are united, so that two documents meet once and not in
+    each list they share.  At least one of two documents in different groups is
+    outside the united list's main group, so only those outside it are compared
+    with the whole list.
     """
-    entries = lists.select("key", "doc_id", "n_shingles", "signature", "parity", "length").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    entries = entries.withColumn("root", F.coalesce("root", "doc_id"))
+    about = ["n_shingles", "signature", "parity"]
+    entries = lists.groupBy(F.col("heads")[0].alias("key"), "doc_id").agg(*(F.first(c).alias(c) for c in about))
+    entries = entries.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    entries = materialize(entries, "united-lists")
     sizes = entries.groupBy("key", "root").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    entries = materialize(entries.join(mixed.drop("groups"), "key").withColumn("parts", F.ceil(F.col("length") / SPLIT_LIST)), "mixed-lists")
+    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("length"), F.count("*").alias("groups")).filter("groups > 1")
+    entries = entries.join(mixed.drop("groups"), "key").withColumn("parts", F.ceil(F.col("length") / SPLIT_LIST))
     outside = entries.filter("root != main").withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
     everyone = entries.withColumn("part", F.pmod(F.hash("doc_id"), F.col("parts")).cast("int"))
     alike = f"""x.key = y.key and x.part = y.part and x.root != y.root and (x.doc_id < y.doc_id or y.root = y.main)
@@ -209,7 +223,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     counts = docs.select("text").mapInArrow(lambda it: _frequent(it, shingle), "shingle long, n long").groupBy("shingle").agg(least_count.alias("common"))
     # No more than the mean set size / COMMON_SHARE.
     common = np.sort(np.array([r.shingle for r in counts.filter("common").select("shingle").collect()], np.int64).view(np.uint64))
-    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common), "doc_id long, n_shingles long, n_rare long, digest long, least long, signature long, parity array<long>, keys array<long>")
+    columns = "doc_id long, n_shingles long, n_rare long, digest long, least long, signature long, parity array<long>, keys array<long>, sketch array<int>"
+    sketches = docs.mapInArrow(lambda it: _sketched(it, shingle, common, percent), columns)
     sketches = materialize(sketches, "sketches")
 
     # Equal sets are one class, for which its smallest id stands.
@@ -229,9 +244,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     sources = docs.dropDuplicates(["doc_id"]) if sketches.count() > sketches.select("doc_id").distinct().count() else docs
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        # The overlap of two sketches tells whether whole sets are worth comparing.
-        a, b = (sketches.select(F.col("doc_id").alias(n), F.struct("n_shingles", "signature", "parity", "keys").alias(f"{n}_is")) for n in ("a", "b"))
-        overlap = F.size(F.array_intersect("a_is.keys", "b_is.keys")) >= LEAST_OVERLAP * F.least(F.size("a_is.keys"), F.size("b_is.keys"))
+        # Of the least values of both sets together, those in both tell the overlap.
+        a, b = (sketches.select(F.col("doc_id").alias(n), F.struct("n_shingles", "signature", "parity", "sketch").alias(f"{n}_is")) for n in ("a", "b"))
+        size = "least(size(a_is.sketch), size(b_is.sketch))"
+        united = f"slice(array_sort(array_union(a_is.sketch, b_is.sketch)), 1, {size})"
+        overlap = F.expr(f"size(array_intersect({united}, array_intersect(a_is.sketch, b_is.sketch))) >= {LEAST_ESTIMATE} * {size}")
         likely = materialize(pairs.join(a, "a").join(b, "b").filter(_may_link("a_is", "b_is", percent)).filter(overlap).select("a", "b").distinct(), "likely-pairs")
         compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = sources.join(compared, "doc_id", "left_semi").mapInArrow(lambda it: _packed_sets(it, shingle), "doc_id long, shingles binary")
