@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -96,4 +98,26 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, name), "data")
     df.write.mode("overwrite").parquet(path)
+    for paths in _RECORDS:
+        paths.append(path)
     return spark.read.parquet(path)
+
+
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The paths of all tables that ``materialize`` writes inside this block."""
+    _RECORDS.append([])
+    try:
+        yield _RECORDS[-1]
+    finally:
+        _RECORDS.pop()
+
+
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete recorded tables that nothing reads any more, and empty the list."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
