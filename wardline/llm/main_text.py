@@ -29,8 +29,11 @@ SAMPLE_PAGES, LAYOUTS, EPOCHS, BATCH = 100, 800, 8, 25
 BLOCKS_AT_ONCE = 20_000
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 UNSEEN = {"script", "style", "template", "noscript", "title", "head", "iframe", "object", "svg", "select", "textarea", "button"}
+HEAD_PARTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+# These can't stand in a button or a list of choices: one that is still open was never closed.
+SECTIONS = {"article", "aside", "blockquote", "footer", "h1", "h2", "h3", "h4", "h5", "h6", "header", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 # A new one of these ends an open one that nobody closed.
 ENDS = {"li": {"li"}, "p": {"p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
@@ -67,6 +70,12 @@ class _Blocks(HTMLParser):
         if tag == "body":  # a head that was left open ends here
             while self.open and self.open[-1][0] != "html":
                 self._pop()
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._pop()
+        if tag in SECTIONS:
+            at = next((i for i, (name, _) in enumerate(self.open) if name in ("button", "select")), len(self.open))
+            while len(self.open) > at:
+                self._pop()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in ENDS.get(tag, ()):
                 while len(self.open) > i:
