@@ -935,6 +935,21 @@ def evaluate_model(spark: SparkSession, data_dir: str, label: str = "global", de
     return base.join(auc(scored).select("label", "auc"), "label").join(brier(scored).select("label", "brier"), "label")
 
 
+def threshold_report(spark: SparkSession, data_dir: str, spec_name: str = "shipped") -> DataFrame:
+    """Alarms caught and raised falsely at every threshold, for each fitted model with outcomes, to choose severity bands."""
+    from wardline.operators.training import threshold_report as report
+    from wardline.plans.windows import encounter_requests
+
+    tb = _tables(spark, data_dir)
+    spec = _spec(tb, spec_name)
+    models = [m for m in _models(tb) if not tb.outcomes.where(F.col("label") == m.label).isEmpty()]
+    outcomes = tb.outcomes.where(F.col("label").isin([m.label for m in models]))
+    asked = sweeps_plan.unique_requests(encounter_requests(tb, outcomes, "anchor_ts"))
+    windows = build_windows(tb, asked, spec, (0,)).windows
+    chances = scoring.calibrate(scoring.window_logits(windows, spec.columns, models), models).select("encounter_id", F.col("ref_ts").alias("anchor_ts"), "label", "p")
+    return report(outcomes.join(chances, ["encounter_id", "anchor_ts", "label"]))
+
+
 def recalibrate_temperature(spark: SparkSession, data_dir: str, label: str = "global") -> DataFrame:
     """Refit one model's temperature on its labelled windows and write the updated model row."""
     from wardline.operators.training import fit_temperature as fit
