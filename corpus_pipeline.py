@@ -6,8 +6,8 @@ needs the tables ``documents``, ``labels`` (trusted texts have quality 1) and
 ``benchmark`` in ``data_dir``, and the folder of public tokenizers in the
 environment variable TOKENIZER_DIR.
 
-Null and empty texts
-are no copies of each other and pass all stages; an empty table stays empty.
+Null and empty texts are no copies of each other and pass all stages; an empty
+table stays empty.
 
 A stage's result must be written before the next stage is called: each stage
 begins by deleting the tables that the one before wrote on its way.

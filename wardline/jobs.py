@@ -591,6 +591,17 @@ def charted_period(tables: Tables) -> tuple[datetime, datetime]:
     return start, tables.assessments.agg(F.max("chart_ts")).first()[0] or start
 
 
+def model_drift(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped") -> DataFrame:
+    """Follow every fitted model's probabilities from day to day over the backfilled hours."""
+    tb = _tables(spark, data_dir)
+    if start is None or end is None:
+        first, last = charted_period(tb)
+        start, end = start or first, end or last
+    fitted = {m.label for m in _models(tb)}
+    columns = dict(zip(("global", *(c.removeprefix("sys_") for c in SUBSCORE_COLUMNS)), ("score", *SUBSCORE_COLUMNS), strict=True))
+    return analytics.daily_drift(score_backfill(spark, data_dir, start, end, spec_name), {label: c for label, c in columns.items() if label in fitted})
+
+
 def input_provenance(spark: SparkSession, data_dir: str, start=None, end=None, spec_name: str = "shipped") -> DataFrame:
     """What share of the models' inputs was measured, filled or a default, per unit, day and input."""
     tb = _tables(spark, data_dir)

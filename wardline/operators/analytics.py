@@ -306,3 +306,20 @@ def stay_summary(stays: DataFrame, obs: DataFrame, code_dictionary: DataFrame, s
         *[F.coalesce(f"{k}_hours", F.lit(0.0)).alias(f"{k}_hours") for k in ("ventilated", "vasopressor")],
         F.coalesce("dialysis_days", F.lit(0)).cast("long").alias("dialysis_days"), "peak_score",
     )
+
+
+def daily_drift(scores: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Spread of each model's probabilities per day of ``calc_time``, and the share of windows without one.
+
+    ``columns`` names the column of each model's label.  Probabilities are
+    rounded, so the exact percentiles keep few distinct values.
+    """
+    each = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.nanvl(c, F.lit(None).cast("double")).alias("p")) for label, c in columns.items())))
+    rows = scores.select(F.to_date("calc_time").alias("day"), each.alias("of")).select("of.label", "day", "of.p")
+    days = rows.groupBy("label", "day").agg(
+        F.count("*").alias("n_windows"), F.count_if(F.col("p").isNull()).alias("n_failed"), F.avg("p").alias("mean_p"), F.stddev_pop("p").alias("sd_p"),
+        F.min("p").alias("min_p"), F.percentile("p", [0.1, 0.5, 0.9]).alias("at"), F.max("p").alias("max_p"),
+    )
+    at = {name: F.col("at")[i].alias(name) for i, name in enumerate(("p10", "median_p", "p90"))}
+    share = (F.col("n_failed") / F.col("n_windows")).alias("failed_share")
+    return days.select("label", "day", "n_windows", "n_failed", share, "mean_p", "sd_p", "min_p", at["p10"], at["median_p"], at["p90"], "max_p")
