@@ -4,9 +4,11 @@ from datetime import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from tests.test_windows_and_scoring import random_pack
-from wardline.operators import scoring
+from wardline.functions.gap_fill import FillRules
+from wardline.operators import history, scoring
 from wardline.session import ROWS_AT_ONCE
 
 
@@ -27,3 +29,14 @@ def test_large_batches_are_scored_in_parts():
     parts = scoring.matrix_logits(Frame(windows), ["c0", "c1", "c2"], [random_pack()])
     assert max(map(len, parts)) <= ROWS_AT_ONCE
     assert pd.concat(parts)["encounter_id"].tolist() == list(range(n))
+
+
+def test_large_batches_are_filled_in_parts():
+    n = 2 * ROWS_AT_ONCE + 1
+    same = {"anchor": 30, "first_hour": 30, "hours": [30], "cells": [5.0], "earlier_hour": [None], "earlier_value": [None], "earlier_measured": [None]}
+    facts = {"ref_ts": dt(2025, 3, 1), "n_observed": 1, "last_observed_ts": dt(2025, 3, 1), "last_feature_ts": dt(2025, 3, 1)}
+    types = {"hours": pa.list_(pa.int64()), "cells": pa.list_(pa.float64()), "earlier_hour": pa.list_(pa.int64()), "earlier_value": pa.list_(pa.float64()), "earlier_measured": pa.list_(pa.bool_())}
+    columns = {"encounter_id": pa.array(range(n)), **{k: pa.array([v] * n, types.get(k)) for k, v in (same | facts).items()}}
+    parts = list(history._filled(iter([pa.record_batch(columns)]), FillRules(("ffill",), (1.0,), (False,)), (0,), 24, None))
+    assert max(p.num_rows for p in parts) <= ROWS_AT_ONCE and sum(p.num_rows for p in parts) == n
+    assert parts[-1].column("x").to_pylist() == [[1.0] * 23 + [5.0]]
