@@ -9,7 +9,7 @@ import pyarrow as pa
 from tests.test_windows_and_scoring import random_pack
 from wardline.functions.gap_fill import FillRules
 from wardline.operators import history, scoring
-from wardline.session import ROWS_AT_ONCE
+from wardline.session import BATCH_BYTES, ROWS_AT_ONCE, prepare_session
 
 
 class Frame:
@@ -40,3 +40,11 @@ def test_large_batches_are_filled_in_parts():
     parts = list(history._filled(iter([pa.record_batch(columns)]), FillRules(("ffill",), (1.0,), (False,)), (0,), 24, None))
     assert max(p.num_rows for p in parts) <= ROWS_AT_ONCE and sum(p.num_rows for p in parts) == n
     assert parts[-1].column("x").to_pylist() == [[1.0] * 23 + [5.0]]
+
+
+def test_wide_rows_go_to_python_in_small_batches(spark):
+    prepare_session(spark)
+    rows = spark.range(0, 3000, 1, 1).selectExpr("transform(sequence(1, 700), x -> double(id)) AS x")
+    sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) > 3 * BATCH_BYTES
+    assert max(r["size"] for r in sizes) < 1.1 * BATCH_BYTES
