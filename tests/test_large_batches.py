@@ -1,10 +1,12 @@
 """Python tasks handle large batches in parts."""
 
+from dataclasses import replace
 from datetime import datetime as dt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import types as T
 
 from tests.test_windows_and_scoring import random_pack
 from wardline.functions.gap_fill import FillRules
@@ -17,6 +19,7 @@ class Frame:
 
     def __init__(self, batch):
         self.batch, self.columns = batch, list(batch.columns)
+        self.schema = {c: T.StructField(c, T.IntegerType()) for c in self.columns}
 
     def mapInPandas(self, function, schema):
         return list(function(iter([self.batch])))
@@ -48,3 +51,12 @@ def test_wide_rows_go_to_python_in_small_batches(spark):
     sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
     assert sum(r["size"] for r in sizes) > 3 * BATCH_BYTES
     assert max(r["size"] for r in sizes) < 1.1 * BATCH_BYTES
+
+
+def test_all_models_score_a_part_at_once():
+    x = np.random.default_rng(4).normal(size=(3, 24 * 3))
+    windows = pd.DataFrame({"encounter_id": range(3), "ref_ts": dt(2025, 3, 1), "hour_offset": 0, "n_steps": [24, 24, 23], "n_observed": [7, 8, 9], "x": list(x)})
+    packs = [replace(random_pack(), label=label) for label in ("a", "b")]
+    (part,) = scoring.matrix_logits(Frame(windows), ["c0", "c1", "c2"], packs, ["n_observed"])
+    assert part["label"].tolist() == ["a"] * 3 + ["b"] * 3 and part["n_observed"].tolist() == [7, 8, 9] * 2
+    assert part["logit"].isna().tolist() == part["error"].notna().tolist() == [False, False, True] * 2
