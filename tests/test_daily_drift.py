@@ -1,10 +1,13 @@
 """Daily figures of two models over made-up scores."""
 
 import math
+import re
+import statistics
 from datetime import date, datetime
 
 import pytest
 
+from tests.test_plans import physical
 from wardline.operators.analytics import daily_drift
 
 
@@ -20,3 +23,12 @@ def test_failed_windows_count_but_do_not_move_the_figures(spark):
     assert found["hepatic", date(2025, 3, 1)].sd_p == 0
     failed = found["global", date(2025, 3, 2)]
     assert (failed.n_failed, failed.failed_share, failed.mean_p, failed.median_p) == (1, 1.0, None, None)
+
+
+def test_windows_are_counted_per_probability_before_they_meet(spark):
+    values = [0.1] * 3 + [0.4] * 5 + [0.9]
+    scores = spark.createDataFrame([(datetime(2025, 3, 1), x) for x in values], "calc_time timestamp, score double")
+    found = daily_drift(scores, {"global": "score"})
+    assert re.search(r"Exchange hashpartitioning\(label#\d+, day#\d+, p", physical(found))
+    row = found.first()
+    assert [row.mean_p, row.sd_p, row.p10, row.median_p, row.p90] == pytest.approx([sum(values) / 9, statistics.pstdev(values), 0.1, 0.4, 0.5])

@@ -311,14 +311,19 @@ def stay_summary(stays: DataFrame, obs: DataFrame, code_dictionary: DataFrame, s
 def daily_drift(scores: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Spread of each model's probabilities per day of ``calc_time``, and the share of windows without one.
 
-    ``columns`` names the column of each model's label.  Probabilities are
-    rounded, so the exact percentiles keep few distinct values.
+    ``columns`` names the column of each model's label.  Windows are counted per
+    distinct probability first.  Probabilities are rounded, so these are few
+    however many windows a day has, and only they meet for the exact percentiles.
     """
     each = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.nanvl(c, F.lit(None).cast("double")).alias("p")) for label, c in columns.items())))
     rows = scores.select(F.to_date("calc_time").alias("day"), each.alias("of")).select("of.label", "day", "of.p")
-    days = rows.groupBy("label", "day").agg(
-        F.count("*").alias("n_windows"), F.count_if(F.col("p").isNull()).alias("n_failed"), F.avg("p").alias("mean_p"), F.stddev_pop("p").alias("sd_p"),
-        F.min("p").alias("min_p"), F.percentile("p", [0.1, 0.5, 0.9]).alias("at"), F.max("p").alias("max_p"),
+    counts = rows.groupBy("label", "day", "p").agg(F.count("*").alias("n"))
+    day, scored = Window.partitionBy("label", "day"), F.when(F.col("p").isNotNull(), F.col("n"))
+    counts = counts.withColumn("mean", F.sum(F.col("p") * F.col("n")).over(day) / F.sum(scored).over(day))
+    spread = F.sqrt(F.sum(F.pow(F.col("p") - F.col("mean"), 2) * F.col("n")) / F.sum(scored))
+    days = counts.groupBy("label", "day").agg(
+        F.sum("n").alias("n_windows"), F.coalesce(F.sum(F.when(F.col("p").isNull(), F.col("n"))), F.lit(0)).alias("n_failed"), F.first("mean").alias("mean_p"),
+        spread.alias("sd_p"), F.min("p").alias("min_p"), F.percentile("p", [0.1, 0.5, 0.9], F.col("n")).alias("at"), F.max("p").alias("max_p"),
     )
     at = {name: F.col("at")[i].alias(name) for i, name in enumerate(("p10", "median_p", "p90"))}
     share = (F.col("n_failed") / F.col("n_windows")).alias("failed_share")
