@@ -10,6 +10,7 @@ from tests.test_plans import physical
 from wardline import jobs
 from wardline.functions.window_rows import densify, fill_gaps, per_request
 from wardline.operators import impute
+from wardline.operators.history import layout_tasks
 
 
 def test_requests_may_go_on_in_the_next_batch():
@@ -29,3 +30,11 @@ def test_hours_of_windows_are_never_shuffled_or_sorted(spark, data_root):
     w = jobs._Windows(spark, os.path.join(data_root, "sf0.001"), full_grid=True)
     plan = physical(impute.impute(w.build.grid, w.spec, grouped=True))
     assert not re.findall(r"(?:Sort|Exchange|Window) [^\n]*rel_hour", plan)
+
+
+def test_histories_are_spread_by_what_is_laid_out(spark, data_root):
+    """A long history asked for 3,000 times is small while it is stored, but not once it is laid out."""
+    requests = spark.range(3000).selectExpr("id AS encounter_id", "timestamp '2025-03-01' AS in_ts", "timestamp '2025-03-01' + interval 1000 hours AS ref_ts")
+    assert layout_tasks(requests) == 30
+    w = jobs._Windows(spark, os.path.join(data_root, "sf0.001"), full_grid=True)
+    assert "REPARTITION_BY_NUM" in physical(w.build.anchored)
